@@ -9,4 +9,12 @@ The package is organised by role:
 * ``plans``      named end-to-end jobs that read the lake's tables and return one DataFrame each
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+# Task code defined in this package (pandas batch functions) is shipped to executors by value,
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -99,8 +99,9 @@ def _arrival_generator(seed: int, slice_rows: int = 1_000_000):
                 key = (row.run_id, row.topic, row.client_id)
                 if key != current:
                     current, next_seq = key, 1
-                words = [seed & 0xFFFFFFFF, int(row.run_id) & 0xFFFFFFFF, int(row.step), _text_key(row.topic, row.client_id)]
-                rng = np.random.Generator(np.random.Philox(key=words))
+                key_hi = ((seed & 0xFFFFFFFF) << 32) | (int(row.run_id) & 0xFFFFFFFF)
+                key_lo = ((int(row.step) & 0xFFFFFFFF) << 32) | _text_key(row.topic, row.client_id)
+                rng = np.random.Generator(np.random.Philox(key=[key_hi, key_lo]))
                 span = (row.end_us - row.start_us) / US
                 t, chunk = 0.0, max(64, int(row.rate * span * 1.1) + 64)
                 while True:

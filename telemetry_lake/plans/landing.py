@@ -195,3 +195,76 @@ def publish_readings(spark: SparkSession, folder: str, topic: str = "replay") ->
     published = spark.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == topic)
     text = F.col("value").cast("string")
     return published.select(text.alias("value"), F.from_json(text, READING).alias("r")).select("value", "r.*")
+
+
+# Reference SQL (DuckDB) for the queries above whose result SQL states exactly. Tables are views
+# under their own names.
+
+END_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset, count(*) AS records
+FROM envelopes
+GROUP BY topic, "partition"
+"""
+
+# Payload fields as the fixed reading schema takes them, and the landing partition keys.
+_READINGS_SQL = """
+WITH decoded AS (
+  SELECT topic, "partition", "offset", "timestamp" AS record_ts, TRY(decode(value)) AS txt
+  FROM envelopes
+), objects AS (
+  SELECT *, coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false) AS readable FROM decoded
+), fields AS (
+  SELECT topic, "partition", "offset", record_ts, readable,
+         CASE WHEN readable THEN CASE WHEN json_type(txt, '$.motion_detected') = 'BOOLEAN'
+              THEN CAST(json_extract(txt, '$.motion_detected') AS BOOLEAN) END END AS motion_detected,
+         CASE WHEN readable THEN CASE WHEN json_type(txt, '$.timestamp') = 'VARCHAR'
+              THEN json_extract_string(txt, '$.timestamp') END END AS ts_text
+  FROM objects
+), parts AS (
+  SELECT *, regexp_extract(ts_text,
+    '^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$',
+    ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS p
+  FROM fields
+), local AS (
+  SELECT *, TRY_CAST(p.y || '-' || p.mo || '-' || p.d || ' ' || p.h || ':' || p.mi || ':' || p.s
+                     || '.' || rpad(substr(coalesce(nullif(p.f, ''), '.0'), 2, 6), 6, '0') AS TIMESTAMP) AS local_ts,
+            p.z AS zone
+  FROM parts WHERE TRUE
+), instants AS (
+  SELECT *, CASE
+      WHEN local_ts IS NULL THEN NULL
+      WHEN zone = 'Z' THEN timezone('UTC', local_ts)
+      WHEN zone = '' THEN timezone('America/Chicago', local_ts)
+      ELSE timezone('UTC', local_ts - to_minutes(
+             (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+             * (CAST(substr(zone, 2, 2) AS INTEGER) * 60 + CAST(substr(zone, 5, 2) AS INTEGER))))
+    END AS instant
+  FROM local
+)
+SELECT topic, "partition", "offset", record_ts, readable, motion_detected, ts_text, instant,
+       CAST(CASE WHEN instant IS NOT NULL THEN local_ts END AS DATE) AS date_literal,
+       CAST(timezone('America/Chicago', instant) AS DATE) AS date_zone,
+       CAST(hour(timezone('America/Chicago', instant)) AS INTEGER) AS hour
+FROM instants
+"""
+
+HOURLY_LANDING_COUNTS_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT topic, date_literal AS date, hour, count(*) AS readings, count(*) FILTER (WHERE motion_detected) AS with_motion
+FROM r WHERE topic IN ('topic-parq', 'topic-json')
+GROUP BY ALL
+"""
+
+READING_PARTITION_KEYS_TIME_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT topic, "partition", "offset", date_literal, date_zone, hour FROM r
+"""
+
+LATE_READING_REPORT_SQL = f"""
+WITH r AS ({_READINGS_SQL})
+SELECT topic, date_literal AS date, count(*) AS readings,
+       count(*) FILTER (WHERE epoch_us(record_ts) - epoch_us(instant) > 3600000000) AS late,
+       count(*) FILTER (WHERE epoch_us(record_ts) - epoch_us(instant) < -3600000000) AS ahead
+FROM r WHERE instant IS NOT NULL
+GROUP BY ALL
+"""
