@@ -66,3 +66,46 @@ def broker_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def jmx_exporter_job(spark: SparkSession, folder: str) -> DataFrame:
     """JMX readings rewritten into named, labelled samples with the exporters' ordered rules."""
     return jmx.jmx_samples(_beans(spark, folder), read_table(spark, folder, "targets"))
+
+
+# Reference SQL (DuckDB) for the broker queries above.
+
+def _counter_rate_sql(pattern: str, label: str) -> str:
+    return f"""
+WITH b AS (
+  SELECT instance, regexp_extract(path, '{pattern}', 1) AS {label}, ts, max(value) AS value
+  FROM beans WHERE regexp_matches(path, '{pattern}') AND lower(CAST(value AS VARCHAR)) <> 'nan'
+  GROUP BY instance, path, ts
+), w AS (SELECT *, floor(epoch_us(ts) / 300000000) AS wi FROM b),
+p AS (
+  SELECT instance, {label}, wi,
+         CASE WHEN value < lag(value) OVER s THEN value ELSE value - lag(value) OVER s END AS inc,
+         (epoch_us(ts) - lag(epoch_us(ts)) OVER s) / 1e6 AS el
+  FROM w WINDOW s AS (PARTITION BY instance, {label}, wi ORDER BY ts)
+)
+SELECT to_timestamp(wi * 300) AS window_start, instance, {label}, sum(inc) / sum(el) AS rate
+FROM p GROUP BY wi, instance, {label} HAVING count(*) >= 2
+"""
+
+
+BROKER_TOPIC_MESSAGE_RATE_SQL = _counter_rate_sql(MESSAGES_IN, "topic")
+BROKER_GC_RATE_SQL = _counter_rate_sql(GC_COUNT, "collector")
+
+BROKER_PARTITION_SIZES_SQL = f"""
+WITH b AS (
+  SELECT instance, regexp_extract(path, '{LOG_SIZE}', 2) AS topic,
+         TRY_CAST(regexp_extract(path, '{LOG_SIZE}', 3) AS INTEGER) AS "partition",
+         regexp_extract(path, '{LOG_SIZE}', 1) AS name, ts, value
+  FROM beans WHERE regexp_matches(path, '{LOG_SIZE}') AND lower(CAST(value AS VARCHAR)) <> 'nan'
+), latest AS (
+  SELECT instance, topic, "partition", name, max(ts) AS ts FROM b GROUP BY ALL
+), v AS (
+  SELECT b.instance, b.topic, b."partition", b.name, b.ts, max(b.value) AS value
+  FROM b JOIN latest l USING (instance, topic, "partition", name, ts) GROUP BY ALL
+)
+SELECT instance, topic, "partition",
+       max(value) FILTER (WHERE name = 'Size') AS size_bytes,
+       max(value) FILTER (WHERE name = 'LogEndOffset') AS log_end_offset,
+       max(ts) AS as_of
+FROM v WHERE "partition" IS NOT NULL GROUP BY instance, topic, "partition"
+"""

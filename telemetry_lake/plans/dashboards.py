@@ -167,3 +167,105 @@ def gauge_text_export(spark: SparkSession, folder: str, path: str | None = None)
     dest = path or f"{run_folder(spark, 'exposition')}/metrics"
     lines.select("line").write.mode("overwrite").text(dest)
     return lines
+
+
+# Reference SQL (DuckDB) for panels and analytics that SQL states exactly.
+
+_SERIES_KEY = "list_sort(map_entries(labels))"
+
+
+def _label_sql(name: str, labels: str = "labels") -> str:
+    return f"coalesce(list_extract(map_extract({labels}, '{name}'), 1), '')"
+
+
+# Series text: labels sorted by name as name=value joined by ','.
+_SERIES_TEXT = "array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ',')"
+
+
+def _grid_sql(source: str, pick: str = "max") -> str:
+    """Each series read on the 10-second grid from ``source`` (metric, labels, ts, value)."""
+    return f"""
+WITH d AS (
+  SELECT metric, {_SERIES_KEY} AS k, any_value(labels) AS labels, ts, {pick}(value) AS value
+  FROM ({source}) WHERE lower(CAST(value AS VARCHAR)) <> 'nan' GROUP BY metric, k, ts
+), n AS (
+  SELECT *, epoch_us(ts) AS t, lead(epoch_us(ts)) OVER (PARTITION BY metric, k ORDER BY ts) AS nt FROM d
+), r AS (
+  SELECT *, least(coalesce(nt, t + 300000000), t + 300000000) AS until FROM n
+)
+SELECT metric, labels, k, make_timestamp(g) AS ts, value
+FROM (SELECT *, unnest(generate_series(CAST(ceil(t / 10000000) * 10000000 AS BIGINT),
+                                       CAST(floor((until - 1) / 10000000) * 10000000 AS BIGINT),
+                                       10000000)) AS g FROM r)
+"""
+
+
+GAUGE_GRID_SQL = f"""
+WITH g AS ({_grid_sql("SELECT * FROM samples WHERE metric IN ('kafka_producer_message_rate', 'kafka_producer_error_rate', 'kafka_producer_avg_delay', 'kafka_producer_dropped_messages', 'kafka_producer_lambda')")})
+SELECT metric, {_SERIES_TEXT} AS series, ts, value FROM g
+"""
+
+TOPIC_RATE_PANEL_SQL = f"""
+WITH g AS ({_grid_sql("SELECT * FROM samples WHERE metric = 'kafka_producer_message_rate'")})
+SELECT {_label_sql('topic')} AS topic, ts, sum(value) AS value, count(*) AS series, {_label_sql('topic')} AS legend
+FROM g GROUP BY ALL
+"""
+
+GAUGE_BREAKDOWN_SQL = f"""
+WITH g AS ({_grid_sql("SELECT * FROM samples WHERE metric = 'kafka_producer_message_rate'")})
+SELECT ts, {_label_sql('topic')} AS topic, avg(value) AS value, count(*) AS series FROM g GROUP BY ALL
+"""
+
+TARGET_UP_BREAKDOWN_SQL = f"""
+WITH g AS ({_grid_sql("SELECT * FROM samples WHERE metric = 'up'", "min")})
+SELECT ts, {_label_sql('job')} AS job, min(value) AS value, count(*) AS series FROM g GROUP BY ALL
+"""
+
+# Samples with target labels attached: job and static labels only for names the sample lacks.
+LABELLED_SAMPLES_SQL = f"""
+WITH t AS (
+  SELECT instance, arg_min(job, job) AS job, arg_min(labels, job) AS tl FROM targets GROUP BY instance
+)
+SELECT s.metric,
+       CASE WHEN t.instance IS NULL THEN s.labels ELSE map_from_entries(list_concat(
+         map_entries(s.labels),
+         list_filter(list_concat([{{'key': 'job', 'value': t.job}}],
+                                 list_filter(map_entries(t.tl), lambda e: e.key <> 'job')),
+                     lambda e: NOT list_contains(map_keys(s.labels), e.key)))) END AS labels,
+       s.ts, s.value
+FROM samples s LEFT JOIN t ON {_label_sql('instance', 's.labels')} = t.instance
+"""
+
+DUAL_STACK_DASHBOARD_SQL = f"""
+WITH g AS ({_grid_sql("SELECT * FROM (" + LABELLED_SAMPLES_SQL + ") WHERE metric = 'kafka_producer_message_rate'")})
+SELECT {_label_sql('topic')} AS topic, {_label_sql('impl')} AS impl, ts, sum(value) AS value, count(*) AS series,
+       {_label_sql('topic')} || ' ' || {_label_sql('impl')} AS legend
+FROM g GROUP BY ALL
+"""
+
+REDUCE_SERIES_SQL = f"""
+WITH d AS (
+  SELECT {_SERIES_KEY} AS k, any_value({_SERIES_TEXT}) AS series, ts, max(value) AS value
+  FROM samples WHERE metric = 'kafka_producer_message_rate' AND lower(CAST(value AS VARCHAR)) <> 'nan' GROUP BY k, ts
+)
+SELECT any_value(series) AS series, count(*) AS n, min(value) AS min, max(value) AS max, avg(value) AS avg,
+       arg_max(value, ts) AS current, sum(value) AS total
+FROM d GROUP BY k
+"""
+
+COUNTER_RATE_SQL = f"""
+WITH d AS (
+  SELECT {_SERIES_KEY} AS k, any_value(labels) AS labels, ts, max(value) AS value
+  FROM samples WHERE metric = 'kafka_producer_messages_sent_total' AND lower(CAST(value AS VARCHAR)) <> 'nan' GROUP BY k, ts
+), w AS (SELECT *, floor(epoch_us(ts) / 300000000) AS wi FROM d),
+p AS (
+  SELECT k, labels, wi,
+         CASE WHEN value < lag(value) OVER s THEN value ELSE value - lag(value) OVER s END AS inc,
+         (epoch_us(ts) - lag(epoch_us(ts)) OVER s) / 1e6 AS el
+  FROM w WINDOW s AS (PARTITION BY k, wi ORDER BY ts)
+), r AS (
+  SELECT k, any_value(labels) AS labels, wi, sum(inc) / sum(el) AS rate FROM p GROUP BY k, wi HAVING count(*) >= 2
+)
+SELECT to_timestamp(wi * 300) AS window_start, {_label_sql('topic')} AS topic, sum(rate) AS rate, count(*) AS series
+FROM r GROUP BY ALL
+"""

@@ -153,3 +153,38 @@ def offered_vs_achieved_rate(spark: SparkSession, folder: str) -> DataFrame:
         "lambda",
         (F.col("lambda") * F.col("clients")).alias("offered_rate"),
     )
+
+
+# Reference SQL (DuckDB) for the aligned statistics, batch and streaming alike.
+
+TOPIC_SEND_STATS_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) * FROM send_log ORDER BY seq),
+k AS (
+  SELECT topic, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, status, delay_us
+  FROM s WHERE impl = 'kpython'
+)
+SELECT topic, window_start, window_start + INTERVAL 10 SECOND AS window_end,
+       count(*) AS msg_count,
+       count(*) FILTER (WHERE status = 'rejected') AS error_count,
+       count(*) FILTER (WHERE status = 'rejected') AS dropped_count,
+       count(*) / 10.0 AS rate,
+       count(*) FILTER (WHERE status = 'rejected') / 10.0 AS error_rate,
+       avg(delay_us) / 1e6 AS avg_delay
+FROM k GROUP BY topic, window_start
+"""
+
+CLIENT_SEND_STATS_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) * FROM send_log ORDER BY seq),
+k AS (
+  SELECT topic, client_id, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, status, delay_us
+  FROM s WHERE impl = 'ckafka' AND status IN ('ok', 'failed')
+)
+SELECT topic, client_id, window_start, window_start + INTERVAL 10 SECOND AS window_end,
+       count(*) AS msg_count,
+       count(*) FILTER (WHERE status = 'failed') AS error_count,
+       0 AS dropped_count,
+       count(*) / 10.0 AS rate,
+       count(*) FILTER (WHERE status = 'failed') / 10.0 AS error_rate,
+       avg(delay_us) / 1e6 AS avg_delay
+FROM k GROUP BY topic, client_id, window_start
+"""

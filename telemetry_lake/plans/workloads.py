@@ -66,3 +66,47 @@ def tuning_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
 def tuning_comparison_by(spark: SparkSession, folder: str, knob: str) -> DataFrame:
     """The same measures summed over runs grouped by ``impl`` or one tuning knob."""
     return workload.tuning_breakdown(tuning_comparison_job(spark, folder), [knob])
+
+
+# Reference SQL (DuckDB) for the deterministic workload queries.
+
+RAMP_SCHEDULE_SQL = """
+SELECT r.run_id, t.topic, CAST(s.step AS INTEGER) AS step,
+       r.start_ts + to_seconds(60 * s.step) AS start_ts,
+       CASE WHEN s.step = 9 THEN r.end_ts
+            WHEN r.end_ts IS NULL THEN r.start_ts + to_seconds(60 * (s.step + 1))
+            ELSE least(r.start_ts + to_seconds(60 * (s.step + 1)), r.end_ts) END AS end_ts,
+       5.0 * (s.step + 1) AS rate,
+       CAST(CASE WHEN r.impl = 'ckafka' THEN 2 ELSE 1 END AS INTEGER) AS producers,
+       5.0 * (s.step + 1) * CASE WHEN r.impl = 'ckafka' THEN 2 ELSE 1 END AS topic_rate
+FROM runs r, (VALUES ('topic-json'), ('topic-parq')) t(topic), range(10) s(step)
+WHERE r.end_ts IS NULL OR r.start_ts + to_seconds(60 * s.step) < r.end_ts
+"""
+
+TUNING_COMPARISON_SQL = """
+WITH s AS (SELECT DISTINCT ON (seq) seq, ts, impl, status FROM send_log ORDER BY seq),
+r AS (SELECT *, lead(start_ts) OVER (PARTITION BY impl ORDER BY start_ts) AS next_start FROM runs),
+m AS (
+  SELECT r.run_id, s.ts, s.status FROM s JOIN r
+    ON s.impl = r.impl AND s.ts >= r.start_ts AND (r.next_start IS NULL OR s.ts < r.next_start)
+   AND (r.end_ts IS NULL OR s.ts < r.end_ts)
+  WHERE s.ts >= r.start_ts + INTERVAL 60 SECOND
+),
+c AS (
+  SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE status = 'ok') AS ok,
+         count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'rejected') AS rejected,
+         max(ts) AS last_ts
+  FROM m GROUP BY run_id
+),
+j AS (
+  SELECT runs.*, coalesce(c.attempts, 0) AS attempts, coalesce(c.ok, 0) AS ok, coalesce(c.failed, 0) AS failed,
+         coalesce(c.rejected, 0) AS rejected,
+         CASE WHEN runs.end_ts IS NOT NULL THEN (epoch_us(runs.end_ts) - epoch_us(runs.start_ts)) / 1e6 - 60
+              ELSE (epoch_us(c.last_ts) - epoch_us(runs.start_ts)) / 1e6 - 60 END AS seconds
+  FROM runs LEFT JOIN c USING (run_id)
+)
+SELECT run_id, impl, linger_ms, batch_size, compression, acks, attempts, ok, failed, rejected, seconds,
+       CASE WHEN seconds > 0 AND attempts > 0 THEN ok / seconds END AS throughput,
+       CASE WHEN attempts > 0 THEN (failed + rejected) / attempts END AS error_share
+FROM j
+"""
