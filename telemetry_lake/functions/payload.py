@@ -54,34 +54,67 @@ def flatten_payload(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.select(*[F.col(k) for k in keep], "data.*")
 
 
-def iso_parts(text: Column | str) -> dict[str, Column]:
-    """Pieces of an ISO-8601 payload time; every piece is null when the text is not ISO-8601."""
-    t = _c(text)
-    ok = t.rlike(ISO_TIME)
-
-    def grp(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(t, ISO_TIME, i))
+def _iso_pieces(iso: Column) -> dict[str, Column]:
+    """Wall-clock time and zone of text already known to be ISO-8601 (null otherwise).
 
-    frac = grp(7)
-    secs = F.concat(grp(6), F.lit("."), F.rpad(F.coalesce(F.substring(frac, 1, 6), F.lit("")), 6, "0"))
-    zone_text = grp(8)
-    offset_ok = (F.substring(zone_text, 2, 2).cast("int") * 60 + F.substring(zone_text, 5, 2).cast("int")) <= 18 * 60
+    The layout is fixed up to the seconds, so fields are taken by position; only the fraction
+    needs a (cheap) pattern, and an offset is recognised by its sign six characters from the end.
+    """
+    frac = F.regexp_extract(iso, r"\.([0-9]+)", 1)
+    secs = F.concat(F.substring(iso, 18, 2), F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0"))
+    tail = F.substring(iso, -6, 6)
+    sign = F.substring(tail, 1, 1)
+    offset_minutes = F.substring(tail, 2, 2).cast("int") * 60 + F.substring(tail, 5, 2).cast("int")
     zone = (
-        F.when(~ok, F.lit(None).cast("string"))
-        .when(zone_text == "", F.lit(LANDING_ZONE))
-        .when(zone_text == "Z", F.lit("UTC"))
-        .when(offset_ok & (F.substring(zone_text, 5, 2).cast("int") < 60), zone_text)
+        F.when(iso.endswith("Z"), F.lit("UTC"))
+        .when(sign.isin("+", "-"), F.when((offset_minutes <= 18 * 60) & (F.substring(tail, 5, 2).cast("int") < 60), tail))
+        .when(iso.isNotNull(), F.lit(LANDING_ZONE))
     )
     local = F.try_make_timestamp_ntz(
-        grp(1).cast("int"),
-        grp(2).cast("int"),
-        grp(3).cast("int"),
-        grp(4).cast("int"),
-        grp(5).cast("int"),
+        F.substring(iso, 1, 4).cast("int"),
+        F.substring(iso, 6, 2).cast("int"),
+        F.substring(iso, 9, 2).cast("int"),
+        F.substring(iso, 12, 2).cast("int"),
+        F.substring(iso, 15, 2).cast("int"),
         secs.try_cast("decimal(16,6)"),
     )
-    local = F.when(zone.isNotNull(), local)
-    return {"local": local, "zone": zone}
+    return {"local": F.when(zone.isNotNull(), local), "zone": zone}
+
+
+def iso_text(text: Column | str) -> Column:
+    """The text when it is an ISO-8601 payload time, else null."""
+    t = _c(text)
+    return F.when(t.rlike(ISO_TIME), t)
+
+
+def iso_parts(text: Column | str) -> dict[str, Column]:
+    """Wall-clock time (``timestamp_ntz``) and zone of an ISO-8601 payload time; null otherwise."""
+    return _iso_pieces(iso_text(text))
+
+
+def with_payload_time(df: DataFrame, text: str, prefix: str = "_pt") -> DataFrame:
+    """Add ``<prefix>_local`` (wall-clock time written in ``text``) and ``<prefix>_zone``.
+
+    Each step is its own projection, so the pattern test and the field extraction run once per
+    row however many keys are derived from them afterwards.
+    """
+    staged = df.withColumn(f"{prefix}_iso", iso_text(text))
+    pieces = _iso_pieces(F.col(f"{prefix}_iso"))
+    return staged.withColumn(f"{prefix}_zone", pieces["zone"]).withColumn(f"{prefix}_local", pieces["local"]).drop(
+        f"{prefix}_iso"
+    )
+
+
+def local_to_zone(local: Column, zone: Column, tz: str = LANDING_ZONE) -> Column:
+    """Wall-clock time in ``zone`` converted to wall-clock time in ``tz``."""
+    return F.convert_timezone(zone, F.lit(tz), local)
+
+
+def local_to_instant(local: Column, zone: Column) -> Column:
+    """Wall-clock time in ``zone`` as an instant (``timestamp``)."""
+    utc_wall = F.convert_timezone(zone, F.lit("UTC"), local)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc_wall)
+    return F.timestamp_micros(micros)
 
 
 def payload_local_time(text: Column | str) -> Column:
@@ -92,15 +125,13 @@ def payload_local_time(text: Column | str) -> Column:
 def payload_zone_time(text: Column | str, tz: str = LANDING_ZONE) -> Column:
     """The payload instant as wall-clock time in ``tz``; text without an offset is wall-clock in the landing zone."""
     p = iso_parts(text)
-    return F.convert_timezone(p["zone"], F.lit(tz), p["local"])
+    return local_to_zone(p["local"], p["zone"], tz)
 
 
 def payload_instant(text: Column | str) -> Column:
     """The payload time as an instant (``timestamp``), honouring 'Z' and offsets."""
     p = iso_parts(text)
-    utc_wall = F.convert_timezone(p["zone"], F.lit("UTC"), p["local"])
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc_wall)
-    return F.timestamp_micros(micros)
+    return local_to_instant(p["local"], p["zone"])
 
 
 def partition_date(text: Column | str, basis: str = "literal", tz: str = LANDING_ZONE) -> Column:
@@ -123,9 +154,11 @@ def partition_hour(text: Column | str, tz: str = LANDING_ZONE) -> Column:
 
 def with_partition_keys(readings: DataFrame, tz: str = LANDING_ZONE) -> DataFrame:
     """Add ``date`` (literal) and ``hour`` (in ``tz``) derived from the reading's ``timestamp`` text."""
-    return readings.withColumn("date", partition_date("timestamp")).withColumn(
-        "hour", partition_hour("timestamp", tz)
+    timed = with_payload_time(readings, "timestamp")
+    keyed = timed.withColumn("date", F.to_date("_pt_local")).withColumn(
+        "hour", F.hour(local_to_zone(F.col("_pt_local"), F.col("_pt_zone"), tz))
     )
+    return keyed.drop("_pt_local", "_pt_zone")
 
 
 def utc_iso_text(ts: Column | str) -> Column:
