@@ -223,8 +223,11 @@ def _stream_state_fn(keys: list[str], interval_us: int, gap_us: int):
         pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values(["t_us", "seq"])
         if state.exists:
             run_us, open_us, last_us, last_seq, msg, e, d, ds = state.get
-            newer = (pdf["t_us"] > last_us) | ((pdf["t_us"] == last_us) & (pdf["seq"] > last_seq))
-            pdf = pdf[newer.to_numpy()]
+            newer = ((pdf["t_us"] > last_us) | ((pdf["t_us"] == last_us) & (pdf["seq"] > last_seq))).to_numpy()
+            late = pdf[~newer & (pdf["seq"] != last_seq).to_numpy()]
+            # A row older than the newest one seen counts in the window open when it arrives.
+            msg, e, d, ds = msg + len(late), e + int(late["err"].sum()), d + int(late["drop"].sum()), ds + int(late["delay"].sum())
+            pdf = pdf[newer]
             carry = (open_us, msg, e, d, ds)
         else:
             run_us, last_us, last_seq, carry = None, None, None, None
@@ -260,8 +263,9 @@ def _stream_state_fn(keys: list[str], interval_us: int, gap_us: int):
 def stream_flush_windows(send_log_stream: DataFrame, rule: str, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
     """Closed windows computed continuously over a streaming send log, state kept per series.
 
-    Each series is expected in time order, as a producer writes it; copies of a send already seen
-    are skipped by comparing ``(ts, seq)`` with the last row in state.
+    Each series is expected in time order, as a producer writes it. A copy of the newest send is
+    skipped; any other row older than the newest one seen is not dropped but counted in the window
+    open when it arrives. The batch form places every row exactly.
     """
     rows, keys = _rule_rows_stream(send_log_stream, rule)
     schema = ", ".join([*(f"{k} string" for k in keys), "run_us long", WINDOW_FIELDS])
