@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetry_lake.operators import jmx
 from telemetry_lake.operators.metrics import window_rates
-from telemetry_lake.session import read_table
+from telemetry_lake.session import read_table, spread
 
 MESSAGES_IN = r"^kafka\.server<type=BrokerTopicMetrics, name=MessagesInPerSec, topic=(.+)><>Count$"
 GC_COUNT = r"^java\.lang<type=GarbageCollector, name=(.+)><>CollectionCount$"
@@ -65,7 +65,7 @@ def broker_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def jmx_exporter_job(spark: SparkSession, folder: str) -> DataFrame:
     """JMX readings rewritten into named, labelled samples with the exporters' ordered rules."""
-    return jmx.jmx_samples(_beans(spark, folder), read_table(spark, folder, "targets"))
+    return jmx.jmx_samples(spread(_beans(spark, folder)), read_table(spark, folder, "targets"))
 
 
 # Reference SQL (DuckDB) for the broker queries above.

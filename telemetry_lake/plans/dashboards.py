@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from telemetry_lake.operators import metrics as m
 from telemetry_lake.operators import series_stats
-from telemetry_lake.session import read_table, run_folder
+from telemetry_lake.session import read_table, run_folder, spread
 from telemetry_lake.sources.exposition import metrics_text_export, metrics_text_scan
 
 MESSAGE_RATE = "kafka_producer_message_rate"
@@ -158,7 +158,7 @@ def outlier_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def scrape_body_samples(spark: SparkSession, folder: str) -> DataFrame:
     """One metric sample per sample line of the archived scrape bodies."""
-    return metrics_text_scan(read_table(spark, folder, "scrapes"))
+    return metrics_text_scan(spread(read_table(spark, folder, "scrapes")))
 
 
 def gauge_text_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

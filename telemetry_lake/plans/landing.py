@@ -14,7 +14,7 @@ from telemetry_lake.functions.payload import encode_readings
 from telemetry_lake.operators import validation
 from telemetry_lake.operators.monitor import end_offsets as end_offsets_op
 from telemetry_lake.schemas import ENVELOPE, READING
-from telemetry_lake.session import read_table, run_folder, table_path
+from telemetry_lake.session import read_table, run_folder, spread, table_path
 from telemetry_lake.sources.topics import decoded_view, topic_publish, topic_source
 from telemetry_lake.streaming import ingest
 from telemetry_lake.streaming.compaction import compact_partitions
@@ -33,7 +33,7 @@ def _envelope_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ENVELOPE).parquet(table_path(folder, "envelopes"))
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(folder, "envelopes")))
 
 
 def land_topic(spark: SparkSession, folder: str, topic: str, fmt: str, name: str, root: str | None = None) -> str:
