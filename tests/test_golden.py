@@ -179,10 +179,10 @@ def test_effective_settings_example(spark):
     rows += [("t", "producers", ts(i), raw) for i, raw in enumerate(["3", "2.5", "-1"])]
     rows += [("t", "lambda", ts(10), NON_ASCII_DIGITS[10:12]), ("t", "lambda", ts(11), "1e1\n")]
     out = settings.effective_settings(spark.createDataFrame(rows, "topic string, setting string, ts timestamp, raw string"))
-    got = {(r.setting, r.ts): r.value for r in out.collect()}
-    assert [got[("lambda", ts(i))] for i in range(5)] == [5, 12, 12, 0, 7.5]
-    assert [got[("producers", ts(i))] for i in range(3)] == [3, 3, 0]
-    assert got[("lambda", ts(11))] == 10
+    got = {(r.setting, r.t): r.value for r in out.select("setting", F.unix_seconds("ts").alias("t"), "value").collect()}
+    assert [got[("lambda", int(ts(i).timestamp()))] for i in range(5)] == [5, 12, 12, 0, 7.5]
+    assert [got[("producers", int(ts(i).timestamp()))] for i in range(3)] == [3, 3, 0]
+    assert got[("lambda", int(ts(11).timestamp()))] == 10
 
 
 def test_run_log_without_line_breaks(spark):
