@@ -54,9 +54,11 @@ def streaming_client_send_stats(spark: SparkSession, folder: str) -> DataFrame:
 def kpython_producer_stats_job(spark: SparkSession, folder: str, run_log_path: str | None = None) -> DataFrame:
     """The first producer's own statistics windows per topic, also written as run-log CSV files
     (one folder per topic and run, with header; seconds and rate at 2 decimals, delay at 4)."""
-    windows = fw.topic_flush_windows(read_table(spark, folder, "send_log"))
-    dest = run_log_path or f"{run_folder(spark, 'run-logs')}/logs"
-    run_log_sink(windows, dest)
+    root = run_folder(spark, "run-logs")
+    # The windows are written once, then both the run logs and the result read that table.
+    fw.topic_flush_windows(read_table(spark, folder, "send_log")).write.parquet(f"{root}/windows")
+    windows = spark.read.parquet(f"{root}/windows")
+    run_log_sink(windows, run_log_path or f"{root}/logs")
     return windows.select("topic", "run_start", *STAT_COLUMNS[:2], "elapsed_seconds", *STAT_COLUMNS[2:])
 
 
