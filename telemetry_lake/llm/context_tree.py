@@ -22,7 +22,7 @@ from telemetry_lake.llm.texts import Rolling, chunks, lower_ascii, utf8, words
 from telemetry_lake.session import read_table
 
 #: Longest context in bytes; 7 at most, as a context and the byte after it share a 64-bit key.
-DEPTH = 4
+DEPTH = 5
 
 #: Text that one task scores.
 BLOCK_BYTES = 32 << 20
