@@ -118,7 +118,7 @@ def suffix_array(text: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def longest_matches(text: np.ndarray, owner: np.ndarray, rolling: Rolling, least: int = 1) -> np.ndarray:
-    """For each position, the longest match that starts at any other; matches under ``least`` bytes count as 0.
+    """For each position, the longest match that starts at any other; if under ``least``, it may be understated.
 
     Texts end in 0 and matches do not cross their ends.
     """
@@ -162,7 +162,7 @@ def _match(length: int, index_bytes: int):
         text = np.zeros(len(owner), np.uint8)
         # UTF-8 never has 255, so a 0 byte inside a text can stand as 255 and ends stay unique.
         text[np.arange(len(data)) + np.repeat(np.arange(len(size)), size)] = np.where(data == 0, 255, data)
-        hit = longest_matches(text, owner, rolling, length) > 0
+        hit = longest_matches(text, owner, rolling, length) >= length
         before = np.concatenate(([False], hit[:-1]))
         after = np.concatenate((hit[1:], [False]))
         first, last = np.flatnonzero(hit & ~before), np.flatnonzero(hit & ~after)
