@@ -21,9 +21,12 @@ from telemetry_lake.llm.tables import held_out, written
 from telemetry_lake.llm.texts import Rolling, chunks, lower_ascii, utf8, words
 from telemetry_lake.session import read_table
 
-#: Longest context in bytes; 7 at most, as a context and the byte after it share a 64-bit key.
+#: Longest context in bytes; 6 at most, as a context and the byte after it share a 63-bit key.
 DEPTH = 5
 
+#: Runs that share this many last bytes of context are worked on together.
+TOP = 2
+
 #: Text that one task scores.
 BLOCK_BYTES = 32 << 20
 
@@ -84,60 +87,112 @@ def _counts(depth: int):
     return run
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, moved up by 4 where it is exact to 10 digits."""
+def _log_gamma(x, log):
+    """Stirling's series, moved up by 4 where it is exact to 7 digits; for columns or arrays, with their ``log``."""
     y = x + 4
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
+    series = (y - 0.5) * log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - log(x * (x + 1) * (x + 2) * (x + 3))
+
+
+def _estimate(n, ones, log):
+    """Log probability of a node's decisions under its own Krichevsky-Trofimov estimate."""
+    return _log_gamma(ones + 0.5, log) + _log_gamma(n - ones + 0.5, log) - _log_gamma(n + 1, log) - float(np.log(np.pi))
+
+
+_HALF = float(np.log(0.5))
+
+
+class Subtree:
+    """The nodes of all runs that end in the same TOP bytes of context, from the longest contexts up.
+
+    A node is a context and a path, the bits of the coming byte decided so far behind a leading 1.
+    """
+
+    def __init__(self, key: np.ndarray, count: np.ndarray, depth: int) -> None:
+        level = np.arange(8)[:, None]
+        byte = key & 255
+        self.bit = (byte >> (7 - level)) & 1
+        nodes = ((key >> 8) << 8) | (1 << level) | (byte >> (8 - level))
+        self.node, at = np.unique(nodes, return_inverse=True)
+        self.leaf = at.reshape(nodes.shape)
+        times = np.broadcast_to(count, nodes.shape)
+        n = np.bincount(at.ravel(), times.ravel(), len(self.node))
+        ones = np.bincount(at.ravel(), (times * self.bit).ravel(), len(self.node))
+        weighted = np.where(n > 0, _estimate(n, ones, np.log), 0.0)
+        self.levels = [(n, ones, np.ones(len(n)), None)]
+        for d in range(depth - 1, TOP - 1, -1):
+            self.node, parent = np.unique(self.node & ((1 << 8 * (d + 1)) - 1), return_inverse=True)
+            n, ones, deeper = (np.bincount(parent, x, len(self.node)) for x in (n, ones, weighted))
+            own = np.where(n > 0, _estimate(n, ones, np.log), 0.0)
+            weighted = np.logaddexp(own, deeper) + _HALF
+            self.levels.append((n, ones, np.exp(own + _HALF - weighted), parent))
+        self.n, self.ones, self.weighted = n, ones, weighted
+
+    def values(self, left: np.ndarray, mixed: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each run's byte, given what the shorter contexts pass to ``self.node``."""
+        for n, ones, stop, parent in reversed(self.levels):
+            one = (ones + 0.5) / (n + 1)
+            before = np.where(n > 0, mixed + left * one, before)
+            mixed, left = mixed + left * stop * one, left * (1 - stop)
+            if parent is not None:
+                left, mixed, before = left[parent], mixed[parent], before[parent]
+        chance = before[self.leaf]
+        return np.log10(np.where(self.bit == 1, chance, 1 - chance)).sum(0)
+
+
+def _subtrees(depth: int):
+    def run(group: pa.Table) -> pa.Table:
+        tree = Subtree(group.column("key").to_numpy(), group.column("count").to_numpy(), depth)
+        return pa.table(
+            {"context": tree.node >> 8, "path": (tree.node & 255).astype(np.int32), "n": tree.n, "ones": tree.ones, "weighted": tree.weighted}
+        )
+
+    return run
+
+
+def _values(depth: int):
+    def run(group: pa.Table, above: pa.Table) -> pa.Table:
+        key = group.column("key").to_numpy()
+        tree = Subtree(key, group.column("count").to_numpy(), depth)
+        order = np.argsort(above.column("path").to_numpy())  # one context, so paths order the nodes
+        given = [above.column(c).to_numpy()[order] for c in ("left", "mixed", "before")]
+        return pa.table({"key": key, "value": tree.values(*given)})
+
+    return run
 
 
 def tree_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``key, value``: log10 of the probability of each key's byte after its context, from ``key, count``.
 
     A context that the training texts lack adds nothing: the longest one they have decides with those below it.
+    Subtrees below TOP bytes of context are independent, so each is one group; the few nodes above them are tables.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("level")
-    bits = counts.select("key", "count", level).select(
-        "key",
-        "count",
-        F.shiftright("key", 8).alias("context"),
-        F.expr("shiftleft(1, level) | shiftright(cast(key & 255 as int), 8 - level)").alias("path"),
-        F.expr("shiftright(cast(key & 255 as int), 7 - level) & 1").alias("bit"),
-    )
-    ones = F.sum(F.col("count") * F.col("bit")).cast("double").alias("ones")
-    nodes = bits.groupBy("context", "path").agg(F.sum("count").cast("double").alias("n"), ones, F.lit(0.0).alias("deeper"))
-    half, pi = float(np.log(0.5)), float(np.log(np.pi))
-    levels = []
-    for d in range(depth, -1, -1):
-        if d < depth:
-            shorter = F.col("context").bitwiseAND((1 << 8 * d) - 1).alias("context")
-            nodes = levels[-1].groupBy(shorter, "path").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
-        own = _log_gamma(F.col("ones") + 0.5) + _log_gamma(F.col("n") - F.col("ones") + 0.5) - _log_gamma(F.col("n") + 1) - pi
-        nodes = nodes.withColumn("own", F.when(F.col("n") > 0, own).otherwise(0.0))
-        both = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("deeper")))) + half
-        nodes = nodes.withColumn("weighted", F.col("own") if d == depth else both)
-        stop = F.lit(1.0) if d == depth else F.exp(F.col("own") + half - F.col("weighted"))
-        nodes = nodes.withColumn("stop", stop).withColumn("one", (F.col("ones") + 0.5) / (F.col("n") + 1))
-        levels.append(written(nodes.select("context", "path", "n", "ones", "weighted", "stop", "one"), f"depth-{d}"))
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * TOP) - 1).alias("ending")
+    runs = counts.select("key", "count", ending)
+    nodes = runs.groupBy("ending").applyInArrow(_subtrees(depth), "context long, path int, n double, ones double, weighted double")
+    levels = [written(nodes, f"depth-{TOP}")]
+    for d in range(TOP - 1, -1, -1):
+        shorter = F.col("context").bitwiseAND((1 << 8 * d) - 1).alias("context")
+        nodes = levels[-1].groupBy(shorter, "path").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
+        nodes = nodes.withColumn("own", F.when(F.col("n") > 0, _estimate(F.col("n"), F.col("ones"), F.log)).otherwise(0.0))
+        both = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("deeper")))) + _HALF
+        nodes = nodes.withColumn("weighted", both).withColumn("stop", F.exp(F.col("own") + _HALF - both))
+        levels.append(written(nodes, f"depth-{d}"))
     # From the empty context down: ``left`` is the weight still to give, ``mixed`` the probability mass given so far.
-    above = None
-    for d, nodes in enumerate(reversed(levels)):
-        nodes = nodes.select("context", "path", "n", "stop", "one")
-        if above is None:
-            nodes = nodes.withColumn("left", F.lit(1.0)).withColumn("mixed", F.lit(0.0)).withColumn("before", F.lit(0.5))
-        else:
-            nodes = nodes.withColumn("parent", F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)).join(above, ["parent", "path"])
-        final = F.when(F.col("n") > 0, F.col("mixed") + F.col("left") * F.col("one")).otherwise(F.col("before"))
-        above = nodes.select(
+    above = levels[-1].withColumn("left", F.lit(1.0)).withColumn("mixed", F.lit(0.0)).withColumn("before", F.lit(0.5))
+    for d, nodes in enumerate(reversed(levels[:-1])):
+        one = (F.col("ones") + 0.5) / (F.col("n") + 1)
+        above = above.select(
             F.col("context").alias("parent"),
             "path",
-            final.alias("before"),
             (F.col("left") * (1 - F.col("stop"))).alias("left"),
-            (F.col("mixed") + F.col("left") * F.col("stop") * F.col("one")).alias("mixed"),
+            (F.col("mixed") + F.col("left") * F.col("stop") * one).alias("mixed"),
+            F.when(F.col("n") > 0, F.col("mixed") + F.col("left") * one).otherwise(F.col("before")).alias("before"),
         )
-    final = above.select(F.col("parent").alias("context"), "path", "before")
-    chance = F.when(F.col("bit") == 1, F.col("before")).otherwise(1 - F.col("before"))
-    return bits.join(final, ["context", "path"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+        parent = F.col("context").bitwiseAND((1 << 8 * d) - 1)
+        above = nodes.withColumn("parent", parent).join(above, ["parent", "path"]).drop("parent")
+    above = above.select(F.col("context").alias("ending"), "path", "left", "mixed", "before")
+    return runs.groupBy("ending").cogroup(above.groupBy("ending")).applyInArrow(_values(depth), "key long, value double")
 
 
 def _score(depth: int, tokens: int, distinct: int):
