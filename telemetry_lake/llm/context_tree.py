@@ -248,7 +248,7 @@ def score_texts(docs: DataFrame, held: Column, depth: int = DEPTH, block_bytes:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)).cast("int")
-    dealt = docs.select("doc_id", "text", held.alias("held_out"), block.alias("block"))
+    dealt = docs.select("doc_id", "text", F.coalesce(held, F.lit(False)).alias("held_out"), block.alias("block"))
     keys = written(dealt.groupBy("block").applyInArrow(_counts(depth), "block int, key long, count long"), "keys")
     counts = written(keys.groupBy("key").agg(F.sum("count").alias("count")), "counts")
     known = counts.filter("key < 0 and count > 0").agg(F.sum("count"), F.count("*")).first()
