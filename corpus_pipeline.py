@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item, as it is or with other numbers, names or units."""
     leaks = decontamination.leaks(docs, read_table(spark, folder, "benchmark")).select(F.col("key").alias("leak")).distinct()
-    return docs.join(leaks, F.xxhash64("doc_id", "text") == F.col("leak"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs.doc_id, docs.text) == leaks.leak, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,11 +54,12 @@ def _rule_rows(send_log: DataFrame, rule: str) -> tuple[DataFrame, list[str]]:
 def assign_runs(rows: DataFrame, keys: list[str], gap_s: int = 60) -> DataFrame:
     """Add ``run_us``: the time of the first send of the row's run (gap over ``gap_s`` starts a run)."""
     gap = gap_s * US
-    bucketed = rows.withColumn("_b", F.floor(F.col("t_us") / F.lit(gap)))
-    last_in_bucket = bucketed.groupBy(*keys, "_b").agg(F.max("t_us").alias("_prev_bucket_last"))
+    # As one struct, keys with null parts still equal themselves in joins.
+    bucketed = rows.withColumn("_key", F.struct(*keys)).withColumn("_b", F.floor(F.col("t_us") / F.lit(gap)))
+    last_in_bucket = bucketed.groupBy("_key", "_b").agg(F.max("t_us").alias("_prev_bucket_last"))
     prev = last_in_bucket.withColumn("_b", F.col("_b") + 1)
-    order = Window.partitionBy(*keys, "_b").orderBy("t_us", "seq")
-    with_prev = bucketed.join(prev, [*keys, "_b"], "left").withColumn(
+    order = Window.partitionBy("_key", "_b").orderBy("t_us", "seq")
+    with_prev = bucketed.join(prev, ["_key", "_b"], "left").withColumn(
         "_prev", F.coalesce(F.lag("t_us").over(order), F.col("_prev_bucket_last"))
     )
     starts = with_prev.withColumn(
@@ -67,15 +68,15 @@ def assign_runs(rows: DataFrame, keys: list[str], gap_s: int = 60) -> DataFrame:
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = starts.withColumn("_start_here", F.last("_start", ignorenulls=True).over(upto))
     # Carry the latest run start of earlier buckets into buckets that start mid-run.
-    per_bucket = starts.groupBy(*keys, "_b").agg(F.max("_start").alias("_bucket_start"))
-    carry_w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = starts.groupBy("_key", "_b").agg(F.max("_start").alias("_bucket_start"))
+    carry_w = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.last("_bucket_start", ignorenulls=True).over(carry_w)).select(
-        *keys, "_b", "_carry"
+        "_key", "_b", "_carry"
     )
     return (
-        starts.join(carry, [*keys, "_b"], "left")
+        starts.join(carry, ["_key", "_b"], "left")
         .withColumn("run_us", F.coalesce(F.col("_start_here"), F.col("_carry")))
-        .drop("_b", "_prev_bucket_last", "_prev", "_start", "_start_here", "_carry")
+        .drop("_key", "_b", "_prev_bucket_last", "_prev", "_start", "_start_here", "_carry")
     )
 
 

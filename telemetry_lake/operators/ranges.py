@@ -27,26 +27,33 @@ def range_join(
     ranges: DataFrame,
     keys: list[str],
     point_us: str,
-    upper_us: int | None = None,
     bucket_us: int = HOUR_US,
     how: str = "left",
 ) -> DataFrame:
     """Attach to each point the range of its key with ``from_us <= point < to_us`` (null ``to_us``
-    never ends). Ranges must not overlap within a key. ``upper_us`` bounds open ranges; by default
-    it is the greatest point time."""
-    if upper_us is None:
-        upper_us = points.agg(F.max(point_us)).first()[0]
-        if upper_us is None:
-            upper_us = 0
-    start_b = F.floor(F.col("from_us") / F.lit(bucket_us))
-    end_b = F.floor((F.coalesce(F.col("to_us"), F.greatest(F.col("from_us"), F.lit(upper_us))) - 1) / F.lit(bucket_us))
-    exploded = ranges.withColumn("_b", F.explode(F.sequence(start_b, F.greatest(start_b, end_b))))
-    tagged = points.withColumn("_b", F.floor(F.col(point_us) / F.lit(bucket_us)))
-    cond = [tagged[k] == exploded[k] for k in keys] + [
-        tagged["_b"] == exploded["_b"],
-        tagged[point_us] >= exploded["from_us"],
-        exploded["to_us"].isNull() | (tagged[point_us] < exploded["to_us"]),
+    never ends). Ranges must not overlap within a key, so each key has one open range at most; it is
+    joined on the key alone, and all others through their buckets."""
+    payload = [c for c in ranges.columns if c not in keys]
+    ranges = ranges.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(*payload).alias("_range"))
+    same_key = [points[k] == F.col(f"_key_{k}") for k in keys]
+    closed = ranges.where("_range.to_us > _range.from_us").withColumn(
+        "_range_bucket",
+        F.explode(
+            F.sequence(
+                F.floor(F.col("_range.from_us") / F.lit(bucket_us)),
+                F.floor((F.col("_range.to_us") - 1) / F.lit(bucket_us)),
+            )
+        ),
+    )
+    inside = [
+        F.floor(points[point_us] / F.lit(bucket_us)) == F.col("_range_bucket"),
+        points[point_us] >= F.col("_range.from_us"),
+        points[point_us] < F.col("_range.to_us"),
     ]
-    payload = [c for c in exploded.columns if c not in keys and c != "_b"]
-    joined = tagged.join(exploded, cond, how)
-    return joined.select(*[tagged[c] for c in tagged.columns if c != "_b"], *[exploded[c] for c in payload])
+    joined = points.join(closed, same_key + inside, "left").select(*points.columns, F.col("_range").alias("_closed"))
+    open_ended = ranges.where("_range.to_us is null")
+    after = [joined[k] == open_ended[f"_key_{k}"] for k in keys] + [joined[point_us] >= F.col("_range.from_us")]
+    joined = joined.join(open_ended, after, "left").withColumn("_range", F.coalesce("_closed", "_range"))
+    if how == "inner":
+        joined = joined.where("_range is not null")
+    return joined.select(*points.columns, *[F.col(f"_range.{c}").alias(c) for c in payload])

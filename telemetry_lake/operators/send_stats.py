@@ -77,14 +77,19 @@ def aligned_send_stats(send_log: DataFrame, rule: str, window: str = "10 seconds
     )
 
 
+def _of_rule(send_log: DataFrame, rule: str) -> DataFrame:
+    """The sends a rule counts, filtered before deduplication: copies are equal, and the scan skips the rest."""
+    return send_log.where(F.col("impl") == counting_rule(rule)["impl"])
+
+
 def topic_send_stats(send_log: DataFrame, window: str = "10 seconds") -> DataFrame:
     """Aligned statistics per topic under the first producer's counting rule."""
-    return aligned_send_stats(distinct_sends(send_log), TOPIC_RULE, window, _seconds(window))
+    return aligned_send_stats(distinct_sends(_of_rule(send_log, TOPIC_RULE)), TOPIC_RULE, window, _seconds(window))
 
 
 def client_send_stats(send_log: DataFrame, window: str = "10 seconds") -> DataFrame:
     """Aligned statistics per topic and client under the second producer's counting rule."""
-    return aligned_send_stats(distinct_sends(send_log), CLIENT_RULE, window, _seconds(window))
+    return aligned_send_stats(distinct_sends(_of_rule(send_log, CLIENT_RULE)), CLIENT_RULE, window, _seconds(window))
 
 
 def _seconds(window: str) -> float:

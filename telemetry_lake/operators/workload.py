@@ -241,16 +241,25 @@ def compare_runs(send_log: DataFrame, runs: DataFrame, warmup_s: int = WARMUP_S)
     )
 
 
-def tuning_breakdown(per_run: DataFrame, by: list[str]) -> DataFrame:
-    """The same measures summed over runs grouped by an implementation or tuning knob."""
-    agg = per_run.groupBy(*by).agg(
-        F.count("*").alias("runs"),
-        F.sum("attempts").alias("attempts"),
-        F.sum("ok").alias("ok"),
-        F.sum("failed").alias("failed"),
-        F.sum("rejected").alias("rejected"),
-        F.sum(F.when(F.col("seconds") > 0, F.col("seconds"))).alias("seconds"),
-    )
-    return agg.withColumn("throughput", F.when(F.col("seconds") > 0, F.col("ok") / F.col("seconds"))).withColumn(
-        "error_share", F.when(F.col("attempts") > 0, (F.col("failed") + F.col("rejected")) / F.col("attempts"))
+KNOBS = ("impl", "linger_ms", "batch_size", "compression", "acks")
+
+
+def tuning_breakdown(per_run: DataFrame) -> DataFrame:
+    """The measures of :func:`compare_runs` summed over the runs that share an implementation or knob setting.
+
+    Every run counts once for each knob. Throughput and its seconds cover the runs that have a throughput.
+    """
+    settings = F.explode(F.array(*[F.struct(F.lit(k).alias("knob"), F.col(k).cast("string").alias("value")) for k in KNOBS]))
+    timed = F.col("throughput").isNotNull()
+    seconds = F.sum(F.when(timed, F.col("seconds")))
+    return (
+        per_run.select("*", settings.alias("_s"))
+        .groupBy("_s.knob", "_s.value")
+        .agg(
+            F.count("*").alias("runs"),
+            *[F.sum(c).alias(c) for c in ("attempts", "ok", "failed", "rejected")],
+            F.coalesce(seconds, F.lit(0.0)).alias("seconds"),
+            (F.sum(F.when(timed, F.col("ok"))) / seconds).alias("throughput"),
+            F.when(F.sum("attempts") > 0, F.sum(F.col("failed") + F.col("rejected")) / F.sum("attempts")).alias("error_share"),
+        )
     )

@@ -14,7 +14,7 @@ from telemetry_lake.functions.payload import encode_readings
 from telemetry_lake.operators import validation
 from telemetry_lake.operators.monitor import end_offsets as end_offsets_op
 from telemetry_lake.schemas import ENVELOPE, READING
-from telemetry_lake.session import read_table, run_folder, spread, table_path
+from telemetry_lake.session import read_table, run_folder, table_path
 from telemetry_lake.sources.topics import decoded_view, topic_publish, topic_source
 from telemetry_lake.streaming import ingest
 from telemetry_lake.streaming.compaction import compact_partitions
@@ -33,7 +33,7 @@ def _envelope_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark.read.schema(ENVELOPE).parquet(table_path(folder, "envelopes")))
+    return spark.read.schema(ENVELOPE).parquet(table_path(folder, "envelopes"))
 
 
 def land_topic(spark: SparkSession, folder: str, topic: str, fmt: str, name: str, root: str | None = None) -> str:
@@ -124,15 +124,15 @@ def raw_json_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_raw_archive(spark, f"{root}/json-raw")
 
 
-def console_topic_view(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """The console job over test-topic: every micro-batch is printed untruncated (``rows`` per
-    batch, as the console sink does) and kept, so the rows that went through are returned."""
+def console_topic_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The console job over test-topic: every row of every micro-batch is printed untruncated and
+    kept, so the rows that went through are returned."""
     root = run_folder(spark, "console")
     path = f"{root}/view"
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.show(rows, truncate=False)
+        batch.show(ingest.ALL_ROWS, truncate=False)
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         batch.unpersist()
 

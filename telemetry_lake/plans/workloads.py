@@ -63,9 +63,9 @@ def tuning_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     return workload.compare_runs(read_table(spark, folder, "send_log"), read_table(spark, folder, "runs"))
 
 
-def tuning_comparison_by(spark: SparkSession, folder: str, knob: str) -> DataFrame:
-    """The same measures summed over runs grouped by ``impl`` or one tuning knob."""
-    return workload.tuning_breakdown(tuning_comparison_job(spark, folder), [knob])
+def tuning_comparison_by_knob(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuning comparison summed per implementation and per value of each tuning knob."""
+    return workload.tuning_breakdown(tuning_comparison_job(spark, folder))
 
 
 # Reference SQL (DuckDB) for the deterministic workload queries.

@@ -38,23 +38,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer tasks than that.
-
-    A small file stored as one row group is read by one task; CPU-heavy parsing that follows would
-    then run on one core. Large inputs already have at least one task per core and pass unchanged,
-    so this never adds a shuffle at scale.
-    """
-    cores = spark_cores(df.sparkSession)
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def spark_cores(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-LABEL = r"[a-zA-Z_][a-zA-Z0-9_]*=\"(?:[^\"\\]|\\.)*\""
-LABELS = rf"\{{\s*(?:{LABEL}\s*(?:,\s*{LABEL}\s*)*,?\s*)?\}}"
+# Possessive loops: a label value of any length is matched without recursion.
+QUOTED = r"[^\"\\]*+(?:\\.[^\"\\]*+)*+"
+LABEL = rf"[a-zA-Z_][a-zA-Z0-9_]*+=\"{QUOTED}\""
+LABELS = rf"\{{\s*+(?:{LABEL}\s*+(?:,\s*+{LABEL}\s*+)*+,?+\s*+)?+\}}"
 VALUE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]Inf"
-SAMPLE_LINE = rf"^({NAME})({LABELS})?[ \t]+({VALUE})(?:[ \t]+(-?[0-9]+))?[ \t]*$"
-LABEL_PAIR = r"([a-zA-Z_][a-zA-Z0-9_]*)=\"((?:[^\"\\]|\\.)*)\""
+SAMPLE_LINE = rf"^({NAME})({LABELS})?[ \t]+({VALUE})(?:[ \t]+(-?[0-9]{{1,15}}))?[ \t]*$"
+LABEL_PAIR = rf"([a-zA-Z_][a-zA-Z0-9_]*+)=\"({QUOTED})\""
 
 
 def _unescape(text: Column) -> Column:
@@ -33,7 +35,7 @@ def metrics_text_scan(scrapes: DataFrame) -> DataFrame:
     """One sample per sample line of each archived body: ``instance, metric, labels, ts, value``.
 
     Lines split at LF with a trailing CR dropped; blank, '#' and malformed lines are skipped. The
-    line's own millisecond timestamp wins over the scrape time.
+    line's own millisecond timestamp wins over the scrape time. Of labels with one name, the first counts.
     """
     lines = scrapes.select(
         "instance", F.col("ts").alias("scrape_ts"), F.explode(F.split("body", "\n")).alias("line")
@@ -42,11 +44,16 @@ def metrics_text_scan(scrapes: DataFrame) -> DataFrame:
     block = F.regexp_extract("line", SAMPLE_LINE, 2)
     names = F.regexp_extract_all(block, F.lit(LABEL_PAIR), 1)
     values = F.transform(F.regexp_extract_all(block, F.lit(LABEL_PAIR), 2), _unescape)
+    pairs = F.zip_with(
+        F.transform(names, lambda n, i: F.struct(n.alias("k"), (i + 1).alias("at"))),
+        values,
+        lambda n, v: F.struct(n["k"].alias("k"), n["at"].alias("at"), v.alias("v")),
+    )
     line_ms = F.regexp_extract("line", SAMPLE_LINE, 4)
     return samples.select(
         "instance",
         F.regexp_extract("line", SAMPLE_LINE, 1).alias("metric"),
-        F.map_from_arrays(names, values).alias("labels"),
+        F.map_from_entries(F.transform(F.filter(pairs, lambda p: F.array_position(names, p["k"]) == p["at"]), lambda p: F.struct(p["k"], p["v"]))).alias("labels"),
         F.when(line_ms != "", F.timestamp_millis(line_ms.cast("long"))).otherwise(F.col("scrape_ts")).alias("ts"),
         _value(F.regexp_extract("line", SAMPLE_LINE, 3)).alias("value"),
     )
