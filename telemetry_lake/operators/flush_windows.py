@@ -5,36 +5,29 @@ after the window opened: that send counts in the closing window, closes it and o
 at its own time. A run starts at a series' first send and again after a gap of more than ``gap``
 between sends; the window open when a run ends is never reported.
 
-Batch plan, built so that no series has to fit in one task:
+Where a window opens depends on the one before, back to the start of the run, yet no run has to fit in one task:
 
 1. Run starts are found with ``lag`` inside (series, minute) buckets plus the last time of the
    previous minute bucket; a gap over 60 s also always shows up as an empty bucket boundary.
-2. Each send gets its run start: the last start earlier in its bucket, else the start carried in
-   from earlier buckets (a window over the small per-bucket table).
-3. Runs are the unit of work: rows are hash-partitioned by (series, run start), sorted, and scanned
-   by ``mapInPandas`` with constant state, finding each window's closing send by binary search and
-   its counts by prefix sums.
-
-The streaming form keeps the same state per series in ``applyInPandasWithState``.
+2. Runs are cut into chunks of ``CHUNK_S`` seconds. For every time at which a chunk's first window could close, its
+   task finds when the chunk's last window would then open. Such chains soon merge, so a few steps describe a chunk.
+3. Each run's steps, a small table, are walked once to find the window open at the start of every chunk.
+4. Chunks count their windows side by side; the parts of a window that spans chunks are summed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from telemetry_lake.operators.send_stats import CLIENT_RULE, TOPIC_RULE, counting_rule
 
 US = 1_000_000
 
-WINDOW_FIELDS = (
-    "window_start_us long, window_end_us long, msg_count long, error_count long, dropped_count long, delay_sum long"
-)
+#: Length of the pieces of a run that tasks work on.
+CHUNK_S = 900
 
 
 def _rule_rows(send_log: DataFrame, rule: str) -> tuple[DataFrame, list[str]]:
@@ -80,82 +73,60 @@ def assign_runs(rows: DataFrame, keys: list[str], gap_s: int = 60) -> DataFrame:
     )
 
 
-def close_windows(t, err, drop, delay, carry, interval_us: int):
-    """Scan one sorted chunk of a run.
-
-    ``carry`` is ``None`` at the run's first send, else ``(open_us, msg, err, drop, delay_sum)``
-    for the window still open. Returns the closed windows and the new carry.
-    """
-    n = len(t)
-    out = []
-    if n == 0:
-        return out, carry
-    c_err = np.concatenate(([0], np.cumsum(err)))
-    c_drop = np.concatenate(([0], np.cumsum(drop)))
-    c_delay = np.concatenate(([0], np.cumsum(delay)))
-    i = 0
-    if carry is None:
-        carry = (int(t[0]), 1, int(err[0]), int(drop[0]), int(delay[0]))
-        i = 1
-    open_us, msg, e, d, ds = carry
-    while True:
-        j = i + int(np.searchsorted(t[i:], open_us + interval_us, side="left"))
-        if j >= n:
-            carry = (
-                open_us,
-                msg + (n - i),
-                e + int(c_err[n] - c_err[i]),
-                d + int(c_drop[n] - c_drop[i]),
-                ds + int(c_delay[n] - c_delay[i]),
-            )
-            return out, carry
-        msg += j + 1 - i
-        e += int(c_err[j + 1] - c_err[i])
-        d += int(c_drop[j + 1] - c_drop[i])
-        ds += int(c_delay[j + 1] - c_delay[i])
-        out.append((open_us, int(t[j]), msg, e, d, ds))
-        open_us, msg, e, d, ds = int(t[j]), 0, 0, 0, 0
-        i = j + 1
-
-
-def _scan_partitions(keys: list[str], interval_us: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            change = np.zeros(len(pdf), dtype=bool)
-            change[0] = True
-            for c in [*keys, "run_us"]:
-                v = pdf[c].to_numpy()
-                change[1:] |= v[1:] != v[:-1]
-            bounds = list(np.flatnonzero(change)) + [len(pdf)]
-            rows = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                run_key = tuple(pdf.iloc[a][[*keys, "run_us"]])
-                if run_key != current:
-                    current, carry = run_key, None
-                part = pdf.iloc[a:b]
-                closed, carry = close_windows(
-                    part["t_us"].to_numpy(np.int64),
-                    part["err"].to_numpy(np.int64),
-                    part["drop"].to_numpy(np.int64),
-                    part["delay"].to_numpy(np.int64),
-                    carry,
-                    interval_us,
-                )
-                head = part.iloc[0]
-                for w in closed:
-                    rows.append([*(head[k] for k in keys), int(head["run_us"]), *w])
-            if rows:
-                yield pd.DataFrame(rows, columns=[*keys, "run_us", *_window_names()])
-
-    return scan
-
-
-def _window_names() -> list[str]:
-    return [f.split()[0] for f in WINDOW_FIELDS.split(", ")]
+def _steps(interval: int):
+    """Per chunk: a first close after the last step's ``until`` and up to this one's leaves a window open at ``leave``."""
+
+    def run(chunk: pa.Table) -> pa.Table:
+        t = np.sort(chunk.column("t_us").to_numpy())
+        following = np.searchsorted(t, t + interval)
+        last = np.where(following < len(t), following, np.arange(len(t)))
+        while (last[last] != last).any():
+            last = last[last]
+        # The window open at the start closes at the first send ``interval`` after the chunk's first one, or before.
+        leave = t[last[: following[0] + 1]]
+        ends = np.flatnonzero(np.append(leave[1:] != leave[:-1], True))
+        steps = chunk.select(["run", "chunk"]).take(np.zeros(len(ends), np.int64))
+        return steps.append_column("until", pa.array(t[ends])).append_column("leave", pa.array(leave[ends]))
+
+    return run
+
+
+def _openings(interval: int):
+    """Per run: when the window open at the start of each chunk was opened."""
+
+    def run(steps: pa.Table) -> pa.Table:
+        steps = steps.sort_by([("chunk", "ascending"), ("until", "ascending")])
+        chunk, until, leave = (steps.column(c).to_numpy() for c in ("chunk", "until", "leave"))
+        starts = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+        opened, opens = steps.column("run")[0].as_py()["run_us"], []
+        for start, end in zip(starts, [*starts[1:], len(chunk)], strict=True):
+            opens.append(opened)
+            step = start + np.searchsorted(until[start:end], opened + interval)
+            if step < end:
+                opened = int(leave[step])
+        return steps.select(["run", "chunk"]).take(starts).append_column("open_us", pa.array(opens, pa.int64()))
+
+    return run
+
+
+def _parts(interval: int):
+    """Per chunk: its share of every window; a window that stays open has no end yet."""
+
+    def run(chunk: pa.Table, opening: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by([("t_us", "ascending"), ("seq", "ascending")])
+        t = chunk.column("t_us").to_numpy()
+        opens, closes = [opening.column("open_us")[0].as_py()], []
+        while (close := int(np.searchsorted(t, opens[-1] + interval))) < len(t):
+            closes.append(close)
+            opens.append(int(t[close]))
+        bounds = np.array([0, *(c + 1 for c in closes), len(t)])
+        out = {"open_us": pa.array(opens), "end_us": pa.array([*opens[1:], None], pa.int64()), "msg": pa.array(np.diff(bounds))}
+        for name in ("err", "drop", "delay"):
+            out[name] = pa.array(np.diff(np.append(0, np.cumsum(chunk.column(name).to_numpy()))[bounds]))
+        runs = chunk.select(["run"]).take(np.zeros(len(opens), np.int64))
+        return pa.table({"run": runs.column("run"), **out})
+
+    return run
 
 
 def _finish(windows: DataFrame, keys: list[str]) -> DataFrame:
@@ -175,119 +146,46 @@ def _finish(windows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def flush_windows(send_log: DataFrame, rule: str, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
-    """Closed statistics windows of every run, per series of the counting rule (batch form)."""
-    rows, keys = _rule_rows(send_log, rule)
-    runs = assign_runs(rows, keys, gap_s)
-    schema = ", ".join([*(f"{k} string" for k in keys), "run_us long", WINDOW_FIELDS])
-    scanned = (
-        runs.repartition(*keys, "run_us")
-        .sortWithinPartitions(*keys, "run_us", "t_us", "seq")
-        .mapInPandas(_scan_partitions(keys, interval_s * US), schema)
-    )
-    return _finish(scanned, keys)
+def producer_runs(send_log: DataFrame, rule: str, gap_s: int = 60) -> DataFrame:
+    """The sends a rule counts, once each, with the start of their run. Write it once to derive several results."""
+    return assign_runs(*_rule_rows(send_log, rule), gap_s)
 
 
-def run_ends(send_log: DataFrame, rule: str, gap_s: int = 60) -> DataFrame:
-    """Per series and run: its first and last counted send."""
-    rows, keys = _rule_rows(send_log, rule)
-    return (
-        assign_runs(rows, keys, gap_s)
-        .groupBy(*keys, "run_us")
-        .agg(F.max("t_us").alias("last_us"))
-        .select(*keys, F.timestamp_micros("run_us").alias("run_start"), F.timestamp_micros("last_us").alias("run_end"))
+def windows_of_runs(runs: DataFrame, rule: str, interval_s: int = 10, chunk_s: int = CHUNK_S) -> DataFrame:
+    """Closed statistics windows of ``producer_runs``, per series of the counting rule."""
+    keys, interval = counting_rule(rule)["keys"], interval_s * US
+    # As one struct, series with null parts still equal themselves.
+    rows = runs.select(
+        F.struct(*keys, "run_us").alias("run"), F.floor(F.col("t_us") / F.lit(chunk_s * US)).alias("chunk"), "t_us", "seq", "err", "drop", "delay"
+    )
+    run = f"run {rows.schema['run'].dataType.simpleString()}"
+    steps = rows.select("run", "chunk", "t_us").groupBy("run", "chunk").applyInArrow(_steps(interval), f"{run}, chunk long, until long, leave long")
+    openings = steps.groupBy("run").applyInArrow(_openings(interval), f"{run}, chunk long, open_us long")
+    parts = rows.groupBy("run", "chunk").cogroup(openings.groupBy("run", "chunk")).applyInArrow(
+        _parts(interval), f"{run}, open_us long, end_us long, msg long, err long, drop long, delay long"
     )
+    windows = parts.groupBy("run", F.col("open_us").alias("window_start_us")).agg(
+        F.max("end_us").alias("window_end_us"),
+        F.sum("msg").alias("msg_count"),
+        F.sum("err").alias("error_count"),
+        F.sum("drop").alias("dropped_count"),
+        F.sum("delay").alias("delay_sum"),
+    )
+    return _finish(windows.where("window_end_us is not null").select("run.*", "*"), keys)
+
+
+def ends_of_runs(runs: DataFrame, rule: str) -> DataFrame:
+    """Per series and run of ``producer_runs``: its first and last counted send."""
+    keys = counting_rule(rule)["keys"]
+    ends = runs.groupBy(*keys, "run_us").agg(F.max("t_us").alias("last_us"))
+    return ends.select(*keys, F.timestamp_micros("run_us").alias("run_start"), F.timestamp_micros("last_us").alias("run_end"))
 
 
 def topic_flush_windows(send_log: DataFrame, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
     """The first producer's windows: per topic, every attempt counts."""
-    return flush_windows(send_log, TOPIC_RULE, interval_s, gap_s)
+    return windows_of_runs(producer_runs(send_log, TOPIC_RULE, gap_s), TOPIC_RULE, interval_s)
 
 
 def client_flush_windows(send_log: DataFrame, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
     """The second producer's windows: per topic and client, accepted sends only."""
-    return flush_windows(send_log, CLIENT_RULE, interval_s, gap_s)
-
-
-# ---------------------------------------------------------------- streaming form
-
-STATE_SCHEMA = (
-    "run_us long, open_us long, last_us long, last_seq long, msg long, err long, drop long, dsum long"
-)
-
-
-def _stream_state_fn(keys: list[str], interval_us: int, gap_us: int):
-    def fn(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values(["t_us", "seq"])
-        if state.exists:
-            run_us, open_us, last_us, last_seq, msg, e, d, ds = state.get
-            newer = ((pdf["t_us"] > last_us) | ((pdf["t_us"] == last_us) & (pdf["seq"] > last_seq))).to_numpy()
-            late = pdf[~newer & (pdf["seq"] != last_seq).to_numpy()]
-            # A row older than the newest one seen counts in the window open when it arrives.
-            msg, e, d, ds = msg + len(late), e + int(late["err"].sum()), d + int(late["drop"].sum()), ds + int(late["delay"].sum())
-            pdf = pdf[newer]
-            carry = (open_us, msg, e, d, ds)
-        else:
-            run_us, last_us, last_seq, carry = None, None, None, None
-        out = []
-        if len(pdf):
-            t = pdf["t_us"].to_numpy(np.int64)
-            prev = np.concatenate(([last_us if last_us is not None else t[0]], t[:-1]))
-            new_run = (t - prev) > gap_us
-            if last_us is None:
-                new_run[0] = True
-            bounds = sorted({0, *np.flatnonzero(new_run).tolist(), len(t)})
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if new_run[a]:
-                    run_us, carry = int(t[a]), None
-                seg = pdf.iloc[a:b]
-                closed, carry = close_windows(
-                    t[a:b],
-                    seg["err"].to_numpy(np.int64),
-                    seg["drop"].to_numpy(np.int64),
-                    seg["delay"].to_numpy(np.int64),
-                    carry,
-                    interval_us,
-                )
-                out.extend([[*key, run_us, *w] for w in closed])
-            last_us, last_seq = int(t[-1]), int(pdf["seq"].iloc[-1])
-            state.update((run_us, *carry[:1], last_us, last_seq, *carry[1:]))
-        if out:
-            yield pd.DataFrame(out, columns=[*keys, "run_us", *_window_names()])
-
-    return fn
-
-
-def stream_flush_windows(send_log_stream: DataFrame, rule: str, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
-    """Closed windows computed continuously over a streaming send log, state kept per series.
-
-    Each series is expected in time order, as a producer writes it. A copy of the newest send is
-    skipped; any other row older than the newest one seen is not dropped but counted in the window
-    open when it arrives. The batch form places every row exactly.
-    """
-    rows, keys = _rule_rows_stream(send_log_stream, rule)
-    schema = ", ".join([*(f"{k} string" for k in keys), "run_us long", WINDOW_FIELDS])
-    windows = rows.groupBy(*keys).applyInPandasWithState(
-        _stream_state_fn(keys, interval_s * US, gap_s * US),
-        schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _finish(windows, keys)
-
-
-def _rule_rows_stream(send_log: DataFrame, rule: str) -> tuple[DataFrame, list[str]]:
-    r = counting_rule(rule)
-    rows = send_log.where((F.col("impl") == r["impl"]) & r["counted"]).select(
-        *r["keys"],
-        F.unix_micros("ts").alias("t_us"),
-        "seq",
-        r["error"].cast("long").alias("err"),
-        r["dropped"].cast("long").alias("drop"),
-        F.col("delay_us").alias("delay"),
-    )
-    return rows, r["keys"]
+    return windows_of_runs(producer_runs(send_log, CLIENT_RULE, gap_s), CLIENT_RULE, interval_s)

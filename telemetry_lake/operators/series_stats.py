@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_lake.operators.metrics import dedupe_samples, series_text
+from telemetry_lake.session import shared_root
 
 
 def series_values(samples: DataFrame, metric: str) -> DataFrame:
@@ -27,20 +28,22 @@ def reduce_series(samples: DataFrame, metric: str) -> DataFrame:
     ).drop("_e")
 
 
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... in a total order without gathering them into one partition.
+def global_rank(df: DataFrame, value: str, tie: str, name: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... by ``value`` (not negative, greatest first, null last), ties by ``tie``.
 
-    The frame is range-partitioned by a sort, then each partition's rows are numbered after the
-    counts of the partitions before it.
+    Rows are numbered within slices of similar value, after the counts of the slices above. A slice is an eighth of
+    a power of two, so there are some 16,000 at most, however many rows there are. The rows are checkpointed first:
+    a value computed anew could differ in its last digit and change slices.
     """
-    ordered = df.orderBy(*order)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    from pyspark.sql import types as T
-
-    return indexed.toDF(T.StructType(schema.fields + [T.StructField(name, T.LongType(), False)])).withColumn(
-        name, F.col(name).cast("int")
+    shared_root(df.sparkSession)
+    rows = df.withColumn("_slice", F.rint(F.log2(value) * 8)).checkpoint()
+    above = Window.orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy("_slice").count().select(
+        F.col("_slice").alias("_of"), F.coalesce(F.sum("count").over(above), F.lit(0)).alias("_above")
     )
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(F.col(value).desc(), tie))
+    ranked = rows.withColumn("_within", within).join(slices, F.col("_slice").eqNullSafe(F.col("_of")))
+    return ranked.select(*df.columns, (F.col("_above") + F.col("_within")).cast("int").alias(name))
 
 
 def rank_series(samples: DataFrame, metric: str) -> DataFrame:
@@ -49,25 +52,21 @@ def rank_series(samples: DataFrame, metric: str) -> DataFrame:
     stats = v.groupBy("_e").agg(
         F.first("series").alias("series"), F.count("*").alias("n"), F.stddev_pop("value").alias("stddev")
     ).drop("_e")
-    return global_rank(stats, [F.col("stddev").desc(), F.col("series").asc()])
+    return global_rank(stats, "stddev", "series")
 
 
 def share_of_total(samples: DataFrame, metric: str, threshold: float = 0.0, other_label: str = "Other") -> DataFrame:
     """Each series' current value as a percentage of the total; at least two shares at or under
     ``threshold`` (a fraction of the total) merge into one ``other_label`` row."""
     current = reduce_series(samples, metric).select(F.col("series").alias("label"), F.col("current").alias("value"))
-    total = current.agg(F.sum("value")).first()[0]
-    share = F.col("value") / F.lit(total) if total else F.lit(None).cast("double")
-    small = F.coalesce(share <= F.lit(threshold), F.lit(False))
-    n_small = current.where(small).count()
-    if n_small >= 2:
-        merged = current.where(~small).unionByName(
-            current.where(small).agg(F.sum("value").alias("value")).select(F.lit(other_label).alias("label"), "value")
-        )
-    else:
-        merged = current
-    pct = F.col("value") * 100.0 / F.lit(total) if total else F.lit(None).cast("double")
-    return merged.select("label", "value", pct.alias("percent"))
+    total = F.nullif(current.agg(F.sum("value")).scalar(), F.lit(0.0))
+    rated = current.withColumn("total", total)
+    small = F.coalesce(F.col("value") / F.col("total") <= threshold, F.lit(False))
+    slices = rated.groupBy(small.alias("small"), F.when(~small, F.col("label")).alias("own"), "total").agg(
+        F.sum("value").alias("value"), F.count("*").alias("n"), F.first("label").alias("label")
+    )
+    label = F.when(F.col("small") & (F.col("n") > 1), other_label).otherwise(F.col("label"))
+    return slices.select(label.alias("label"), "value", (F.col("value") * 100.0 / F.col("total")).alias("percent"))
 
 
 def outlier_series(samples: DataFrame, metric: str) -> DataFrame:
@@ -84,10 +83,10 @@ def outlier_series(samples: DataFrame, metric: str) -> DataFrame:
         F.percentile_approx("value", 0.5, 10_000).alias("level"),
         F.stddev_pop("value").alias("stddev"),
     ).drop("_e")
-    centre = per.agg(F.percentile_approx("level", 0.5, 10_000)).first()[0]
-    if centre is None:
-        return per.withColumn("score", F.lit(None).cast("double")).withColumn("rank", F.lit(None).cast("int"))
-    mad = per.agg(F.percentile_approx(F.abs(F.col("level") - F.lit(centre)), 0.5, 10_000)).first()[0] or 0.0
-    dist = F.abs(F.col("level") - F.lit(centre))
-    score = dist / F.lit(mad) if mad else dist
-    return global_rank(per.withColumn("score", score), [F.col("score").desc(), F.col("series").asc()])
+    shared_root(samples.sparkSession)
+    per = per.checkpoint()
+    centre = per.agg(F.percentile_approx("level", 0.5, 10_000)).scalar()
+    far = per.withColumn("distance", F.abs(F.col("level") - centre))
+    spread = far.agg(F.percentile_approx("distance", 0.5, 10_000)).scalar()
+    score = F.col("distance") / F.coalesce(F.nullif(spread, F.lit(0.0)), F.lit(1.0))
+    return global_rank(far.withColumn("score", score).drop("distance"), "score", "series")

@@ -30,13 +30,13 @@ def _streaming_stats(spark: SparkSession, folder: str, rule: str, name: str) ->
     q = send_stats_stream.start_stream_stats(
         send_stats_stream.send_log_stream(spark, table_path(folder, "send_log")),
         rule,
-        f"{root}/versions",
+        f"{root}/table",
         f"{root}/checkpoint",
         name,
         trigger={"availableNow": True},
     )
     q.awaitTermination()
-    return send_stats_stream.read_stream_stats(spark, f"{root}/versions", rule)
+    return send_stats_stream.read_stream_stats(spark, f"{root}/table", rule)
 
 
 def streaming_topic_send_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,20 +51,46 @@ def streaming_client_send_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _runs(sends: DataFrame, rule: str, root: str) -> DataFrame:
+    """A rule's sends with their runs, written once for all that is derived from them."""
+    fw.producer_runs(sends, rule).write.parquet(f"{root}/{rule}-runs")
+    return sends.sparkSession.read.parquet(f"{root}/{rule}-runs")
+
+
+def _streamed_runs(spark: SparkSession, folder: str, rule: str, root: str) -> DataFrame:
+    """The runs of all sends that a stream over the send log has taken so far, in whatever order they came."""
+    sends = send_stats_stream.send_log_stream(spark, table_path(folder, "send_log"))
+    sends = sends.where(F.col("impl") == send_stats.counting_rule(rule)["impl"])
+    query = send_stats_stream.start_taking_sends(sends, f"{root}/sends", f"{root}/checkpoint", f"{rule}_sends", {"availableNow": True})
+    query.awaitTermination()
+    return _runs(spark.read.schema(sends.schema).parquet(f"{root}/sends"), rule, root)
+
+
+def _written_windows(runs: DataFrame, rule: str, root: str) -> DataFrame:
+    fw.windows_of_runs(runs, rule).write.parquet(f"{root}/windows")
+    return runs.sparkSession.read.parquet(f"{root}/windows")
+
+
 def kpython_producer_stats_job(spark: SparkSession, folder: str, run_log_path: str | None = None) -> DataFrame:
-    """The first producer's own statistics windows per topic, also written as run-log CSV files
-    (one folder per topic and run, with header; seconds and rate at 2 decimals, delay at 4)."""
-    root = run_folder(spark, "run-logs")
-    # The windows are written once, then both the run logs and the result read that table.
-    fw.topic_flush_windows(read_table(spark, folder, "send_log")).write.parquet(f"{root}/windows")
-    windows = spark.read.parquet(f"{root}/windows")
+    """The first producer's own statistics windows per topic, from the send log read as a stream.
+
+    Also writes run-log CSV files (one folder per topic and run, with header; seconds and rate at 2 decimals, delay
+    at 4) and the gauges of each closed window.
+    """
+    root = run_folder(spark, "topic-windows")
+    windows = _written_windows(_streamed_runs(spark, folder, TOPIC_RULE, root), TOPIC_RULE, root)
     run_log_sink(windows, run_log_path or f"{root}/logs")
+    stats_to_gauges(windows, "kpython").write.parquet(f"{root}/gauges")
     return windows.select("topic", "run_start", *STAT_COLUMNS[:2], "elapsed_seconds", *STAT_COLUMNS[2:])
 
 
-def ckafka_producer_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The second producer's own statistics windows per topic and client (accepted sends only)."""
-    windows = fw.client_flush_windows(read_table(spark, folder, "send_log"))
+def ckafka_producer_stats_job(spark: SparkSession, folder: str, gauge_path: str | None = None) -> DataFrame:
+    """The second producer's own statistics windows per topic and client (accepted sends only), from the send log read
+    as a stream. Also writes the gauges of each closed window, and the zeros set when a client stops."""
+    root = run_folder(spark, "client-windows")
+    runs = _streamed_runs(spark, folder, CLIENT_RULE, root)
+    windows = _written_windows(runs, CLIENT_RULE, root)
+    stats_to_gauges(windows, "ckafka").unionByName(stop_zeros(runs)).write.parquet(gauge_path or f"{root}/gauges")
     return windows.select("topic", "client_id", *STAT_COLUMNS)
 
 
@@ -92,13 +118,9 @@ def stats_to_gauges(windows: DataFrame, impl: str) -> DataFrame:
     return samples.select("g.metric", "topic", "client_id", "impl", "ts", "g.value")
 
 
-def send_stats_gauges(spark: SparkSession, folder: str) -> DataFrame:
-    """The gauge samples both producers export: per closed window, zeros when a second-producer
-    client's run ends (never for dropped), and the per-topic rate setting after each write."""
-    send_log = read_table(spark, folder, "send_log")
-    topic_g = stats_to_gauges(fw.topic_flush_windows(send_log), "kpython")
-    client_g = stats_to_gauges(fw.client_flush_windows(send_log), "ckafka")
-    ends = fw.run_ends(send_log, CLIENT_RULE).select(
+def stop_zeros(runs: DataFrame) -> DataFrame:
+    """The zeros that a second-producer client's gauges get when its run ends; dropped messages keep their value."""
+    return fw.ends_of_runs(runs, CLIENT_RULE).select(
         F.explode(F.array(*[F.lit(m) for m in ZEROED_ON_STOP])).alias("metric"),
         "topic",
         "client_id",
@@ -106,6 +128,15 @@ def send_stats_gauges(spark: SparkSession, folder: str) -> DataFrame:
         F.col("run_end").alias("ts"),
         F.lit(0.0).alias("value"),
     )
+
+
+def send_stats_gauges(spark: SparkSession, folder: str) -> DataFrame:
+    """The gauge samples both producers export: per closed window, zeros when a second-producer
+    client's run ends (never for dropped), and the per-topic rate setting after each write."""
+    send_log, root = read_table(spark, folder, "send_log"), run_folder(spark, "gauges")
+    topic_g = stats_to_gauges(fw.windows_of_runs(_runs(send_log, TOPIC_RULE, root), TOPIC_RULE), "kpython")
+    clients = _runs(send_log, CLIENT_RULE, root)
+    client_g, ends = stats_to_gauges(fw.windows_of_runs(clients, CLIENT_RULE), "ckafka"), stop_zeros(clients)
     lam = settings.effective_settings(read_table(spark, folder, "control_log")).where(F.col("setting") == "lambda")
     lam = lam.select(
         F.lit("kafka_producer_lambda").alias("metric"),

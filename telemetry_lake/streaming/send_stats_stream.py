@@ -1,19 +1,17 @@
-"""Send statistics computed continuously over the send log read as a stream.
+"""Send statistics kept up to date while the send log is read as a stream.
 
-Rows may arrive in any time order and none is dropped as late, so the aggregation keeps its window
-state without a watermark (use the RocksDB state store for large state). Each micro-batch emits
-the windows it changed (update mode); ``foreachBatch`` writes them under ``batch=<id>``, replacing
-that folder on a replay, so the log is idempotent. The current result is the newest version of
-every window.
+Rows may arrive in any time order and none is dropped as late. Instead of holding state for every send, a stream adds
+new sends to a table partitioned by hour, and what depends on them is derived from that table. Statistics are
+recomputed for the hours that a micro-batch touched and replace those hours, so a repeated micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetry_lake.operators.send_stats import aligned_send_stats, counting_rule
+from telemetry_lake.operators.send_stats import aligned_send_stats, counting_rule, distinct_sends
 from telemetry_lake.schemas import SEND_LOG
 from telemetry_lake.sources.topics import stream_path
 
@@ -26,38 +24,43 @@ def send_log_stream(spark: SparkSession, path: str, options: dict | None = None)
     return reader.parquet(stream_path(spark, path))
 
 
-def start_stream_stats(
-    sends: DataFrame,
-    rule: str,
-    out: str,
-    checkpoint: str,
-    name: str,
-    window: str = "10 seconds",
-    seconds: float = 10.0,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the checkpointed aggregation; updated windows are appended to ``out`` per batch."""
-    deduped = sends.dropDuplicates(["seq"])
-    stats = aligned_send_stats(deduped, rule, window, seconds)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def _hour(ts: str):
+    return F.floor(F.unix_seconds(ts) / 3600).alias("hour")
+
+
+def _replace(df: DataFrame, path: str, *parts: str) -> None:
+    """Write ``df``, replacing only the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def start_stream_stats(sends: DataFrame, rule: str, out: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the checkpointed query that keeps the sends of a rule, and their 10-second statistics, under ``out``."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _replace(batch.select("*", _hour("ts"), F.lit(batch_id).alias("batch")), f"{out}/sends", "hour", "batch")
+        kept = spark.read.schema(f"{_ddl(batch)}, hour long, batch long").parquet(f"{out}/sends")
+        touched = kept.where(F.col("batch") == batch_id).select("hour").distinct()
+        stats = aligned_send_stats(distinct_sends(kept.join(touched, "hour", "left_semi")), rule)
+        _replace(stats.select("*", _hour("window_start")).repartition("hour"), f"{out}/stats", "hour")
+
+    wanted = sends.where(F.col("impl") == counting_rule(rule)["impl"])
+    writer = wanted.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).queryName(name)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
 
 
 def read_stream_stats(spark: SparkSession, out: str, rule: str) -> DataFrame:
-    """The newest version of every window written by ``start_stream_stats``."""
-    keys = counting_rule(rule)["keys"]
-    versions = spark.read.parquet(out)
-    w = Window.partitionBy(*keys, "window_start").orderBy(F.col("batch").desc())
-    newest = versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return newest.drop("_rn", "batch")
+    """The statistics that ``start_stream_stats`` keeps; none before its first rows."""
+    like = aligned_send_stats(spark.createDataFrame([], SEND_LOG), rule)
+    return spark.read.schema(like.schema).parquet(f"{out}/stats").select(like.columns)
+
+
+def start_taking_sends(sends: DataFrame, out: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the checkpointed query that adds each new row of the send log to the table ``out`` exactly once."""
+    writer = sends.select("*", _hour("ts")).writeStream.format("parquet").partitionBy("hour")
+    writer = writer.option("path", out).option("checkpointLocation", checkpoint).queryName(name)
+    return (writer.trigger(**trigger) if trigger else writer).start()

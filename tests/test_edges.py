@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from telemetry_lake.operators import flush_windows, metrics, workload
+from telemetry_lake.operators import flush_windows, metrics, series_stats, workload
 from telemetry_lake.operators.settings import setting_in_effect
 from telemetry_lake.sources.exposition import metrics_text_scan
 from telemetry_lake.streaming import ingest
@@ -78,3 +78,29 @@ def test_waiting_ignores_streams_of_others(spark, tmp_path):
     own = source().writeStream.format("noop").trigger(availableNow=True).option("checkpointLocation", str(tmp_path)).start()
     ingest.await_all(spark, [own])
     assert not own.isActive
+
+
+def _series(spark, levels):
+    rows = [("m", {"s": name}, HOUR + timedelta(seconds=i), v) for name, values in levels.items() for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+
+
+def test_series_rank_by_spread_and_distance(spark):
+    samples = _series(spark, {"a": [1.0, 1.0], "b": [0.0, 8.0], "c": [2.0, 2.0], "d": [0.0, 8.5], "e": [90.0, 90.0]})
+    ranked = sorted(series_stats.rank_series(samples, "m").collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5]
+    assert [next(k for k in "abcde" if f'"{k}"' in r["series"] or f"={k}" in r["series"]) for r in ranked] == list("dbace")
+    far = sorted(series_stats.outlier_series(samples, "m").collect(), key=lambda r: r["rank"])
+    assert far[0]["level"] == 90.0 and [r["rank"] for r in far] == [1, 2, 3, 4, 5]
+    assert series_stats.rank_series(samples, "none").collect() == series_stats.outlier_series(samples, "none").collect() == []
+
+
+@pytest.mark.parametrize("threshold,want", [(0.0, [10.0, 20.0, 70.0]), (0.1, [10.0, 20.0, 70.0]), (0.2, [30.0, 70.0])])
+def test_two_or_more_small_shares_merge(spark, threshold, want):
+    shares = series_stats.share_of_total(_series(spark, {"a": [1.0], "b": [2.0], "c": [7.0]}), "m", threshold).collect()
+    assert sorted(r["percent"] for r in shares) == pytest.approx(want)
+    assert sum(r["label"] == "Other" for r in shares) == (len(want) == 2)
+
+
+def test_shares_of_nothing_are_null(spark):
+    assert [r["percent"] for r in series_stats.share_of_total(_series(spark, {"a": [0.0]}), "m").collect()] == [None]

@@ -12,6 +12,7 @@ from telemetry_lake.operators import jmx, send_stats, settings
 from telemetry_lake.schemas import READING, SEND_LOG
 from telemetry_lake.sources.exposition import metrics_text_export, metrics_text_scan
 from telemetry_lake.sources.run_logs import run_log_rows
+from telemetry_lake.streaming import send_stats_stream
 from telemetry_lake.streaming.ingest import landing_readings
 
 UTC = timezone.utc
@@ -110,9 +111,9 @@ def test_counting_rules(spark):
 
 
 def brute_force_windows(rows, interval=10.0, gap=60.0):
-    """The producer's loop, one send at a time (reference for the distributed form)."""
+    """The producer's loop, one send at a time (reference for the distributed form); equal times keep their order."""
     out, run, open_t, counts, last = [], None, None, None, None
-    for t, err, drop, delay in sorted(rows):
+    for t, err, drop, delay in sorted(rows, key=lambda r: r[0]):
         if last is None or t - last > gap:
             run, open_t, counts = t, t, [1, err, drop, delay]
         else:
@@ -154,24 +155,41 @@ def test_flush_windows_match_brute_force(spark):
     assert got == want
 
 
-def test_stream_flush_windows_equal_batch(spark, tmp_path):
-    rows = [(i, ts(t), "topic-json", "kpython", None, "ok", 1000) for i, t in enumerate([0, 4, 9, 12, 15, 22, 25, 100, 111, 140])]
-    src = tmp_path / "sends"
-    for i in range(0, len(rows), 3):
-        _sends(spark, rows[i : i + 3]).coalesce(1).write.mode("append").parquet(str(src))
-    stream = spark.readStream.schema(SEND_LOG).option("maxFilesPerTrigger", 1).parquet(str(src))
-    q = (
-        fw.stream_flush_windows(stream, "topic")
-        .writeStream.format("memory")
-        .queryName("flush_stream_test")
-        .option("checkpointLocation", str(tmp_path / "cp"))
-        .trigger(availableNow=True)
-        .start()
+def test_a_long_run_is_cut_into_chunks_without_changing_its_windows(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, t = [], 0.0
+    for seq in range(3000):  # some two hours without a pause of a minute, with ties
+        rows.append((seq, ts(round(t, 6)), "t", "ckafka", None, rnd.choice(["ok", "failed"]), seq))
+        t += rnd.choice([0, 0, rnd.uniform(0, 14)])
+    sends = _sends(spark, rows)
+    got = sorted(
+        (round(r.window_start.timestamp(), 6), round(r.window_end.timestamp(), 6), r.msg_count, r.error_count, round(r.avg_delay, 9))
+        for r in fw.client_flush_windows(sends).collect()
     )
-    q.awaitTermination()
-    got = sorted((r.window_start, r.window_end, r.msg_count) for r in spark.table("flush_stream_test").collect())
-    want = sorted((r.window_start, r.window_end, r.msg_count) for r in fw.topic_flush_windows(_sends(spark, rows)).collect())
-    assert got == want
+    ref = brute_force_windows([(r[1].timestamp(), int(r[5] == "failed"), 0, r[6]) for r in rows])
+    assert got == sorted((round(a, 6), round(b, 6), n, e, round(d / n / 1e6, 9)) for _, a, b, n, e, _, d in ref)
+    assert got[-1][1] - got[0][0] > 6 * fw.CHUNK_S
+
+
+def test_streams_take_late_sends_and_restart(spark, tmp_path):
+    times = [0, 4, 9, 12, 15, 22, 25, 100, 111, 140, 3700]
+    rows = [(i, ts(t), "topic-json", "kpython", None, "ok", 1000) for i, t in enumerate(times)]
+    shuffled = [rows[k] for k in (7, 2, 9, 0, 5, 10, 3, 8, 1, 6, 4, 7)]  # the first send is logged twice
+    source, out = str(tmp_path / "sends"), str(tmp_path)
+    for i in range(0, len(shuffled), 3):
+        _sends(spark, shuffled[i : i + 3]).coalesce(1).write.mode("append").parquet(source)
+        if i % 2:  # each round restarts both queries on what has come since
+            stream = send_stats_stream.send_log_stream(spark, source, {"maxFilesPerTrigger": 1})
+            now = {"availableNow": True}
+            send_stats_stream.start_taking_sends(stream, f"{out}/taken", f"{out}/c1", "taking", now).awaitTermination()
+            send_stats_stream.start_stream_stats(stream, "topic", f"{out}/stats", f"{out}/c2", "stats", now).awaitTermination()
+    sends = _sends(spark, rows)
+    windows = fw.topic_flush_windows(spark.read.parquet(f"{out}/taken"))
+    assert sorted(windows.collect()) == sorted(fw.topic_flush_windows(sends).collect()) != []
+    stats = send_stats_stream.read_stream_stats(spark, f"{out}/stats", "topic")
+    assert sorted(stats.collect()) == sorted(send_stats.topic_send_stats(sends).collect())
 
 
 def test_effective_settings_example(spark):
