@@ -3,9 +3,12 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from telemetry_lake.operators import flush_windows, metrics, series_stats, workload
+from telemetry_lake.operators import flush_windows, metrics, monitor, series_stats, workload
 from telemetry_lake.operators.settings import setting_in_effect
+from telemetry_lake.plans import monitoring
+from telemetry_lake.sources import topics
 from telemetry_lake.sources.exposition import metrics_text_scan
 from telemetry_lake.streaming import ingest
 
@@ -104,3 +107,19 @@ def test_two_or_more_small_shares_merge(spark, threshold, want):
 
 def test_shares_of_nothing_are_null(spark):
     assert [r["percent"] for r in series_stats.share_of_total(_series(spark, {"a": [0.0]}), "m").collect()] == [None]
+
+
+def test_published_offsets_go_on_without_gaps(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    for n in (5, 7):
+        values = spark.range(0, n, numPartitions=2).select(F.col("id").cast("string").cast("binary").alias("value"))
+        topics.topic_publish(values, "t", path=path)
+    ends = monitor.end_offsets(spark.read.parquet(path)).collect()
+    assert sorted((r["partition"], r["end_offset"], r["records"]) for r in ends) == [(0, 5, 5), (1, 7, 7)]
+
+
+def test_ingest_check_prints_its_sections(spark, small, capsys):
+    monitoring.ingest_monitor_job(spark, small)
+    printed = capsys.readouterr().out
+    assert all(f"== {name}\n" in printed for name in ("end_offsets", "log_tail", "checkpoints", "output_files"))
+    assert len(printed.splitlines()) > 8
