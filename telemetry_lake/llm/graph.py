@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from telemetry_lake.llm.tables import written
 
 
+def _state(edges: DataFrame) -> tuple[int, int | None]:
+    """The number of edges and a digest of them all, to see whether a round changed any."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges`` (``a``, ``b``): root is its component's least node.
 
     Each round links every node's larger neighbours, then its smaller ones, to the least neighbour; this
     shortens all paths at once and ends when every component is a star. Only minima are grouped, so a node
-    with very many neighbours is no burden.
+    with very many neighbours is no burden. A table without edges gives an empty result.
     """
     edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while True:
+    before, now = None, _state(edges)
+    while now[0] and now != before:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = written(small.union(down.select("a", F.col("m").alias("b"))).distinct(), "edges")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
+        before, now = now, _state(edges)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)

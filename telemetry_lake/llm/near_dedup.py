@@ -142,7 +142,9 @@ def _confirm(percent: int):
         bounds = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         root = linked(np.concatenate(flats), bounds, percent)
         away = np.flatnonzero(root != np.arange(len(root)))
-        return pa.RecordBatch.from_pydict({"a": node[away], "b": node[root[away]]})
+        # Rows of one doc_id with different texts may link it to several sets, which then have to be brought together.
+        whole = table.column("whole")[0].as_py() and len(np.unique(node)) == len(node)
+        return pa.RecordBatch.from_pydict({"a": node[away], "b": node[root[away]], "whole": np.full(len(away), whole)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling, held, block = Rolling(), [], None
@@ -184,10 +186,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     sizes = met.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("cuts"))
     cut = F.pmod(F.xxhash64("node"), "cuts")
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda o: F.xxhash64("root", F.least(o, cut), F.greatest(o, cut)))
-    blocks = met.join(sizes, "root").select(F.col("node").alias("doc_id"), F.explode(pairs).alias("block"))
-    texts = docs.select("doc_id", "text").join(blocks, "doc_id").select(F.col("doc_id").alias("node"), "block", "text")
-    links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(_confirm(percent), "a long, b long")
-    found = components(links.filter("a != b"))
+    blocks = met.join(sizes, "root").select(F.col("node").alias("doc_id"), (F.col("cuts") == 1).alias("whole"), F.explode(pairs).alias("block"))
+    texts = docs.select("doc_id", "text").join(blocks, "doc_id").select(F.col("doc_id").alias("node"), "whole", "block", "text")
+    links = texts.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm(percent), "a long, b long, whole boolean")
+    links = written(links.filter("a != b"), "links")
+    # An uncut block already links each set to the least of its component; cuts have to be brought together.
+    whole = links.filter("whole").select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
+    found = whole.union(components(links.filter("not whole").select("a", "b")))
     roots = sets.join(found, "node", "left").select(*_SET, F.coalesce("root", "node").alias("component"))
     out = sketches.select("doc_id", *_SET).join(roots, _SET, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.when(F.col("doc_id").isNotNull(), F.col("component")))
