@@ -33,6 +33,9 @@ PERCENT = 85
 #: Different sets that one task compares. Larger blocks are cut, and each pair of cuts meets in a task.
 BLOCK = 8000
 
+#: Cells of the map that tells which texts are to be compared; a power of two.
+MARKS = 1 << 18
+
 _SET = ["set_a", "set_b", "n_shingles"]
 
 
@@ -61,7 +64,8 @@ def _sketches(width: int, collection: int):
                         for k in range(g * width, (g + 1) * width):
                             least = np.minimum.reduceat((small ^ masks[k]) * odd[k], first)
                             key = mix(key ^ least)
-                        groups[full, g] = key.view(np.int64)
+                        # The lowest bit tells the collection.
+                        groups[full, g] = (key.view(np.int64) & -2) | (g >= collection)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(0, groups.size + 1, 2 * collection, dtype=np.int32)), pa.array(groups.ravel())
                 )
@@ -73,19 +77,39 @@ def _sketches(width: int, collection: int):
     return run
 
 
-def _meetings(sets: DataFrame, collection: int) -> DataFrame:
-    """Edges between sets that share a table key: each to the least member of the key."""
-    groups = sets.select("node", F.posexplode("groups").alias("at", "value"))
+def _meetings(sets: DataFrame) -> DataFrame:
+    """Edges between sets that share a table key: each to the least member of the key.
+
+    In a key, a group goes by the least set that has it. Sets with many groups in common so have few keys, and
+    sets that share a group still agree on its name.
+    """
+    groups = sets.select("node", F.explode("groups").alias("value"))
     # Most groups occur once and can be in no shared key, so only the others are paired.
-    shared = groups.groupBy("at", "value").count().filter("count > 1").select("at", "value")
-    groups = groups.join(shared, ["at", "value"]).groupBy("node").agg(F.collect_list(F.struct("at", "value")).alias("g"))
-    left = F.filter("g", lambda x: x["at"] < collection)
-    right = F.filter("g", lambda x: x["at"] >= collection)
-    keys = groups.select("node", F.explode(left).alias("x"), right.alias("right")).select(
-        "node", F.explode(F.transform("right", lambda y: F.xxhash64("x", y))).alias("key")
+    shared = groups.groupBy("value").agg(F.min("node").alias("name"), F.max("node").alias("last")).filter("name < last")
+    first = F.col("value").bitwiseAND(1) == 0
+    names = groups.join(shared.select("value", "name"), "value").groupBy("node").agg(
+        F.collect_set(F.when(first, F.col("name"))).alias("left"), F.collect_set(F.when(~first, F.col("name"))).alias("right")
     )
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
-    return keys.join(hubs.select("key", "hub"), "key").filter("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    names = written(names, "groups")
+    keys = names.select("node", F.explode("left").alias("x"), "right").select("node", "x", F.explode("right").alias("y"))
+    hubs = keys.groupBy("x", "y").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
+    met = keys.join(hubs.select("x", "y", "hub"), ["x", "y"]).filter("node > hub")
+    return met.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """doc_id and text of the rows whose doc_id may be in ``nodes``; only few of the others pass.
+
+    The ids are marked in a map of 64 * MARKS bits, so what is broadcast never exceeds MARKS rows. A join on
+    doc_id then has few texts to shuffle.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(64 * MARKS))
+    bit = lambda column: F.pmod(place(column), F.lit(64)).cast("int")
+    cell = lambda column: F.floor(place(column) / 64)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit("node"))
+    marks = nodes.groupBy(cell("node").alias("cell")).agg(F.bit_or(one).alias("bits"))
+    found = docs.select("doc_id", "text").join(F.broadcast(marks), cell("doc_id") == F.col("cell"))
+    return found.filter(F.getbit("bits", bit("doc_id")) == 1).select("doc_id", "text")
 
 
 def linked(flat: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -181,13 +205,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     )
     sets = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy(*_SET)
     sets = written(sets.agg(F.min("doc_id").alias("node"), F.first("groups").alias("groups")), "sets")
-    met = components(_meetings(sets, collection))
+    met = components(_meetings(sets))
     # Cut a block of more than ``block`` sets, and let every pair of cuts meet in a block of its own.
     sizes = met.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("cuts"))
     cut = F.pmod(F.xxhash64("node"), "cuts")
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1), lambda o: F.xxhash64("root", F.least(o, cut), F.greatest(o, cut)))
     blocks = met.join(sizes, "root").select(F.col("node").alias("doc_id"), (F.col("cuts") == 1).alias("whole"), F.explode(pairs).alias("block"))
-    texts = docs.select("doc_id", "text").join(blocks, "doc_id").select(F.col("doc_id").alias("node"), "whole", "block", "text")
+    texts = _texts_of(docs, met).join(blocks, "doc_id").select(F.col("doc_id").alias("node"), "whole", "block", "text")
     links = texts.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm(percent), "a long, b long, whole boolean")
     links = written(links.filter("a != b"), "links")
     # An uncut block already links each set to the least of its component; cuts have to be brought together.
