@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def compaction_plan(landed: DataFrame, partition_by=("date", "hour"), rows_per_file: int = 2_000_000) -> DataFrame:
     """Rows tagged with the output file they go to.
 
-    Each partition gets ``ceil(rows / rows_per_file)`` files; rows spread over them by a hash of the
-    whole row, so even a partition holding a third of the table is split across tasks.
+    Each partition gets ``ceil(rows / rows_per_file)`` files; rows are dealt to them by their place in the
+    scan, so a partition holding a third of the table is split across tasks even if all its rows are equal.
     """
     keys = list(partition_by)
     sizes = landed.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -22,9 +22,10 @@ def compaction_plan(landed: DataFrame, partition_by=("date", "hour"), rows_per_f
     sizes = sizes.select(*[F.col(k).alias(f"_k_{k}") for k in keys], files.alias("_files"))
     # Null-safe keys keep the null partition (unparseable payload times) in the plan.
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    sized = landed.join(sizes, cond, "left").drop(*[f"_k_{k}" for k in keys])
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in landed.columns]), F.coalesce(F.col("_files"), F.lit(1)))
-    return sized.withColumn("_file", slot).drop("_files")
+    placed = landed.withColumn("_place", F.monotonically_increasing_id())
+    sized = placed.join(sizes, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    slot = F.pmod(F.col("_place"), F.coalesce(F.col("_files"), F.lit(1)))
+    return sized.withColumn("_file", slot).drop("_files", "_place")
 
 
 def compact_partitions(
