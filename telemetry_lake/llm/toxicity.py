@@ -73,20 +73,24 @@ def fit(sample: pa.Table, rounds: int = 150, decay: float = 1.0) -> Model:
         counts[0] += np.bincount(slot[~toxic], minlength=size)
     ratio = np.log(counts[1] / (y.sum() + 2)) - np.log(counts[0] / ((1 - y).sum() + 2))
     ratio[(np.abs(ratio) < LEAST_RATIO) | (counts.sum(0) < LEAST_TEXTS + 2)] = 0
-    texts, slots = [], []
+    features = np.flatnonzero(ratio)
+    scale, place = ratio[features], np.zeros(size, np.int32)
+    place[features] = np.arange(len(features))
+    parts = []  # first text and number of texts, then text and feature of each n-gram in them
     for start, part in batches:
         text, slot = present(part.column("text"), ratio != 0)
-        texts.append(start + text)
-        slots.append(slot)
-    features, slot = np.unique(np.concatenate(slots), return_inverse=True)
-    text, scale = np.concatenate(texts), ratio[features]
+        parts.append((start, part.num_rows, text.astype(np.int32), place[slot]))
     weight = np.zeros(len(features) + 1)
     weight[-1] = np.log(y.mean() / (1 - y.mean()))
     first, second = np.zeros_like(weight), np.zeros_like(weight)
     for step in range(1, rounds + 1):  # gradient steps with per-weight rates (Adam)
-        z = np.bincount(text, (weight[:-1] * scale)[slot], minlength=len(y)) + weight[-1]
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y
-        slope = np.append(np.bincount(slot, error[text], minlength=len(features)) * scale + decay * weight[:-1], error.sum()) / len(y)
+        scaled, slope = weight[:-1] * scale, np.zeros(len(features))
+        error = np.zeros(len(y))
+        for start, n, text, feature in parts:
+            z = np.bincount(text, scaled[feature], minlength=n) + weight[-1]
+            error[start : start + n] = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - y[start : start + n]
+            slope += np.bincount(feature, error[start + text], minlength=len(features))
+        slope = np.append(slope * scale + decay * weight[:-1], error.sum()) / len(y)
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         weight -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -96,9 +100,10 @@ def fit(sample: pa.Table, rounds: int = 150, decay: float = 1.0) -> Model:
 
 
 def _numbered(sample: pa.Table) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Small parts of the sample with the number of their first text, to keep little in memory at once."""
     start = 0
     for batch in sample.to_batches():
-        for part in chunks(batch):
+        for part in chunks(batch, size=1 << 19):
             yield start, part
             start += part.num_rows
 
