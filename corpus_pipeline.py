@@ -14,6 +14,10 @@ from telemetry_lake.llm import decontamination, mixing, near_dedup, sharding, to
 from telemetry_lake.llm.tables import written
 from telemetry_lake.session import read_table
 
+#: Documents are near duplicates here from this many hundredths of shared shingles. Shorter and more minhash groups
+#: than the operator's own find links of so little similarity: all but 1 in 70,000.
+NEAR = {"percent": 80, "width": 5, "collection": 30}
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -23,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates. Rows without doc_id stay; of rows that share one, one stays."""
-    kept = near_dedup.near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_dedup.near_duplicates(docs, **NEAR).filter("kept and doc_id is not null").select("doc_id").distinct()
     one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one.union(docs.filter("doc_id is null")).select(docs.columns)
 
