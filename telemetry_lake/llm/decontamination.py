@@ -1,10 +1,11 @@
 """Benchmark questions inside documents, also when their numbers, names or units were changed.
 
-Words become templates: a number, a unit after a number and a name inside a sentence turn into typed
-placeholders, everything else into its lower-cased letters and digits. Windows of five template words are
-hash-joined between documents and benchmark items. Windows at the same distance belong to one occurrence, and its
-placeholders must be filled consistently: one value in the item is always replaced by the same value, and two names
-never by one. A document leaks an item when it holds at least 0.8 of the item's windows.
+Words become templates: a number, a unit after a number and a name turn into typed placeholders, everything else into
+its lower-cased letters and digits. Only a capital tells a name, which copies in other case lack.
+So each text is read in two forms: with names inside sentences as placeholders, and with no names. Windows of five template words are
+hash-joined between documents and benchmark items, and one form in common is enough. Windows at the same distance
+belong to one occurrence. Its placeholders must be filled consistently:
+one value in the item is always replaced by the same value. A document leaks an item when it holds at least 0.8 of the item's windows.
 """
 
 from __future__ import annotations
@@ -34,11 +35,14 @@ degree degrees
 #: Bits of the filter that spares the join windows of no benchmark item; 2 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 
-_WINDOW = "key long, at int, template long, slots array<long>"
+#: Forms of a text: names inside sentences are placeholders, or none are.
+INSIDE, PLAIN = range(2)
 
+_WINDOW = "key long, at int, form int, template long, slots array<long>"
 
-def templates(column: pa.Array, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, the values in placeholders (0 elsewhere), and each text's bounds among them.
+
+def templates(column: pa.Array, rolling: Rolling) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each form, template word hashes and the values in placeholders (0 elsewhere); and each text's bounds.
 
     Words without a letter or digit are left out. Accented Latin letters are lower-cased like A-Z.
     """
@@ -64,21 +68,27 @@ def templates(column: pa.Array, rolling: Rolling) -> tuple[np.ndarray, np.ndarra
     opens = np.zeros(len(word) + 1, bool)  # the first word of a text or sentence
     opens[per_text] = True
     opens[1:] |= np.isin(raw[ends - 1], list(b".!?:"))
-    name = is_capital(first) & ~opens[:-1] & ~is_capital(np.minimum(first + 1, last - 1)) & (last - first > 1)
+    name = is_capital(first) & ~is_capital(np.minimum(first + 1, last - 1)) & (last - first > 1)
     letters = np.frombuffer("".join(UNITS).encode(), np.uint8)
     stops = np.cumsum([len(u) for u in UNITS])
     unit = np.isin(word, rolling.ranges(rolling.sums(letters), np.concatenate(([0], stops[:-1])), stops))
     unit[1:] &= number[:-1]
     unit[:1] = False
     unit &= ~opens[:-1]
-    value = np.where(number | name | unit, word, np.uint64(0))
-    for kind, chosen in enumerate((number, unit, name), 1):
-        word[chosen] = kind
-    return word, value, per_text
+    forms = []
+    for names in (name & ~opens[:-1], np.zeros(len(word), bool)):
+        template = word.copy()
+        for kind, chosen in enumerate((number, unit, names), 1):
+            template[chosen] = kind
+        forms.append((template, np.where(number | unit | names, word, np.uint64(0))))
+    return forms, per_text
 
 
 def _windows(width: int, bitmap: bytes | None):
-    """Rows of _WINDOW for every window of template words; a shorter text has one window of all its words."""
+    """Rows of _WINDOW for every window of template words; a shorter text has one window of all its words.
+
+    Every window has the form INSIDE, and PLAIN where it differs from it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
@@ -86,29 +96,40 @@ def _windows(width: int, bitmap: bytes | None):
         wanted = None if bitmap is None else np.frombuffer(bitmap, np.uint8)
         for batch in batches:
             for part in chunks(batch):
-                word, value, bounds = templates(part.column("text"), rolling)
-                word, value = (np.concatenate((x, np.zeros(width, np.uint64))) for x in (word, value))
+                forms, bounds = templates(part.column("text"), rolling)
+                keys = part.column("key").to_numpy()
                 n = np.diff(bounds)
-                owner = np.repeat(np.arange(len(n)), np.maximum(n - width + 1, np.minimum(n, 1)))
-                at = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                start = bounds[owner] + at
-                size = np.minimum(n[owner], width)
-                template = np.zeros(len(owner), np.uint64)
-                for k in range(width):
-                    template += np.where(k < size, mix(word[start + k] ^ salt[k]), np.uint64(0))
-                if wanted is not None:
-                    bit = template & np.uint64(FILTER_BITS - 1)
-                    hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, at, start, size, template = owner[hit], at[hit], start[hit], size[hit], template[hit]
-                slots = np.stack([np.where(k < size, value[start + k], np.uint64(0)) for k in range(width)], axis=1)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, slots.size + 1, width, dtype=np.int32)), pa.array(slots.ravel().view(np.int64))
-                )
-                key = part.column("key").to_numpy()[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(at.astype(np.int32)), pa.array(template.view(np.int64)), lists],
-                    ["key", "at", "template", "slots"],
-                )
+                owners = np.repeat(np.arange(len(n)), np.maximum(n - width + 1, np.minimum(n, 1)))
+                places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+                inside = None
+                for form, pair in enumerate(forms):
+                    word, value = (np.concatenate((x, np.zeros(width, np.uint64))) for x in pair)
+                    owner, at = owners, places
+                    if form != INSIDE:
+                        other = np.concatenate(([0], np.cumsum(word != inside)))
+                        start = bounds[owner] + at
+                        differs = other[start + np.minimum(n[owner], width)] > other[start]
+                        owner, at = owner[differs], at[differs]
+                    else:
+                        inside = word
+                    start = bounds[owner] + at
+                    size = np.minimum(n[owner], width)
+                    template = np.zeros(len(owner), np.uint64)
+                    for k in range(width):
+                        template += np.where(k < size, mix(word[start + k] ^ salt[k]), np.uint64(0))
+                    if wanted is not None:
+                        bit = template & np.uint64(FILTER_BITS - 1)
+                        hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        owner, at, start, size, template = owner[hit], at[hit], start[hit], size[hit], template[hit]
+                    slots = np.stack([np.where(k < size, value[start + k], np.uint64(0)) for k in range(width)], axis=1)
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.arange(0, slots.size + 1, width, dtype=np.int32)), pa.array(slots.ravel().view(np.int64))
+                    )
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[owner]), pa.array(at.astype(np.int32)), pa.array(np.full(len(at), form, np.int32)),
+                         pa.array(template.view(np.int64)), lists],
+                        ["key", "at", "form", "template", "slots"],
+                    )
 
     return run
 
@@ -135,8 +156,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, width: in
     """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("key"), "text").dropDuplicates(["key"])
     wanted = written(items.select("key", "text").mapInArrow(_windows(width, None), _WINDOW), "benchmark-windows")
-    sizes = wanted.groupBy("key").agg(F.count("*").alias("windows")).join(items.select("key", "item_id"), "key")
-    wanted = wanted.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
+    sizes = wanted.groupBy("key").agg(F.count_if(F.col("form") == INSIDE).alias("windows")).join(items.select("key", "item_id"), "key")
+    wanted = wanted.select(F.col("key").alias("item"), F.col("at").alias("item_at"), F.col("form").alias("item_form"), "template", F.col("slots").alias("item_slots"))
     bitmap = _bitmap(wanted)
     found = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(_windows(width, bitmap), _WINDOW)
     pairs = F.array_distinct(
