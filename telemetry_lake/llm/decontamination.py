@@ -1,8 +1,9 @@
 """Benchmark questions inside documents, also when their numbers, names or units were changed.
 
 Words become templates: a number, a unit after a number and a name turn into typed placeholders, everything else into
-its lower-cased letters and digits. Only a capital tells a name, which copies in other case lack.
-So each text is read in two forms: with names inside sentences as placeholders, and with no names. Windows of five template words are
+its lower-cased letters and digits. Only a capital tells a name, which copies in other case lack and ordinary words
+have at the start of a sentence. So each text is read in three forms: with names inside sentences as placeholders,
+with no names, and with capitalised first words of sentences as names too. Windows of five template words are
 hash-joined between documents and benchmark items, and one form in common is enough. Windows at the same distance
 belong to one occurrence. Its placeholders must be filled consistently:
 one value in the item is always replaced by the same value. A document leaks an item when it holds at least 0.8 of the item's windows.
@@ -35,8 +36,8 @@ degree degrees
 #: Bits of the filter that spares the join windows of no benchmark item; 2 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 
-#: Forms of a text: names inside sentences are placeholders, or none are.
-INSIDE, PLAIN = range(2)
+#: Forms of a text: names inside sentences are placeholders, none are, or first words of sentences are as well.
+INSIDE, PLAIN, OPENERS = range(3)
 
 _WINDOW = "key long, at int, form int, template long, slots array<long>"
 
@@ -76,7 +77,7 @@ def templates(column: pa.Array, rolling: Rolling) -> tuple[list[tuple[np.ndarray
     unit[:1] = False
     unit &= ~opens[:-1]
     forms = []
-    for names in (name & ~opens[:-1], np.zeros(len(word), bool)):
+    for names in (name & ~opens[:-1], np.zeros(len(word), bool), name):
         template = word.copy()
         for kind, chosen in enumerate((number, unit, names), 1):
             template[chosen] = kind
@@ -87,7 +88,7 @@ def templates(column: pa.Array, rolling: Rolling) -> tuple[list[tuple[np.ndarray
 def _windows(width: int, bitmap: bytes | None):
     """Rows of _WINDOW for every window of template words; a shorter text has one window of all its words.
 
-    Every window has the form INSIDE, and PLAIN where it differs from it.
+    Every window has the form INSIDE, and the others where they differ from it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
