@@ -5,8 +5,8 @@ its lower-cased letters and digits. Only a capital tells a name, which copies in
 have at the start of a sentence. So each text is read in three forms: with names inside sentences as placeholders,
 with no names, and with capitalised first words of sentences as names too. Windows of five template words are
 hash-joined between documents and benchmark items, and one form in common is enough. Windows at the same distance
-belong to one occurrence. Its placeholders must be filled consistently:
-one value in the item is always replaced by the same value. A document leaks an item when it holds at least 0.8 of the item's windows.
+belong to one occurrence. In it, a window does not count if it replaces a value that is kept or replaced otherwise
+elsewhere. A document leaks an item when it holds at least 0.8 of the item's windows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_lake.llm.tables import written
@@ -166,19 +166,26 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, width: in
             F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0
         )
     )
+    openers = (F.col("form") == OPENERS) | (F.col("item_form") == OPENERS)
     hits = found.join(wanted, "template").select(
-        "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("distance"), pairs.alias("pairs")
+        "key", "item", (F.col("at") - F.col("item_at")).alias("distance"), F.struct("item_at", openers.alias("openers"), pairs.alias("pairs")).alias("window")
     )
-    # Lists below hold at most one entry for each window of one benchmark item.
-    filled = F.size("pairs") > 0
-    occurrence = hits.groupBy("key", "item", "distance").agg(
-        F.collect_set(F.when(~filled, F.col("item_at"))).alias("plain"),
-        F.collect_set(F.when(filled, F.col("item_at"))).alias("filled"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
-    )
-    one_way = F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"]))) == F.size("pairs")
-    held = F.when(one_way, F.array_union("plain", "filled")).otherwise(F.col("plain"))
-    held = occurrence.select("key", "item", F.explode(held).alias("at")).groupBy("key", "item").agg(F.count_distinct("at").alias("held"))
+    # Lists below hold at most a few entries for each window of one benchmark item.
+    occurrence = hits.groupBy("key", "item", "distance").agg(F.collect_set("window").alias("windows"))
+
+    def conflicts(pair: Column, others: Column) -> Column:
+        return (pair["old"] != pair["new"]) & F.exists(others, lambda o: (o["old"] == pair["old"]) & (o["new"] != pair["new"]))
+
+    def fitting(lists: Column) -> Column:
+        """Windows without a conflict. First words of sentences are often no names, so they spoil no other windows."""
+        fits = lambda w, others: ~F.exists(w["pairs"], lambda p: conflicts(p, others))
+        return F.filter(lists["windows"], lambda w: F.when(w["openers"], fits(w, lists["every"])).otherwise(fits(w, lists["inner"])))
+
+    every = F.array_distinct(F.flatten("windows.pairs")).alias("every")
+    inner = F.array_distinct(F.flatten(F.filter("windows", lambda w: ~w["openers"])["pairs"])).alias("inner")
+    # As an argument of transform, the lists are made once for an occurrence and not for each pair.
+    fits = F.transform(F.array(F.struct("windows", every, inner)), fitting)[0]
+    held = occurrence.select("key", "item", F.explode(fits["item_at"]).alias("at")).groupBy("key", "item").agg(F.count_distinct("at").alias("held"))
     held = held.join(sizes.select(F.col("key").alias("item"), "windows", "item_id"), "item")
     return held.select("key", "item_id", (F.col("held") / F.col("windows")).alias("share")).filter(F.col("share") >= share)
 
