@@ -26,10 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates. Rows without doc_id stay; of rows that share one, one stays."""
-    kept = near_dedup.near_duplicates(docs, **NEAR).filter("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.union(docs.filter("doc_id is null")).select(docs.columns)
+    """The document with the least doc_id of each group of near duplicates. Rows without doc_id stay.
+
+    Rows that share a doc_id but not their text are different documents.
+    """
+    known = docs.filter("doc_id is not null").withColumn("near_key", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(known.select(F.col("near_key").alias("doc_id"), "text"), **NEAR)
+    groups = groups.select(F.col("doc_id").alias("near_key"), "component_id").distinct()
+    first = known.select("doc_id", "near_key").join(groups, "near_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "near_key")).alias("first"))
+    one = known.join(first.select("first.near_key"), "near_key", "left_semi").dropDuplicates(["near_key"])
+    return one.select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,3 +19,10 @@ def test_near_copies_from_four_fifths_similarity_go(spark):
     far = " ".join(base[:50] + numbered("far", 10))  # 46 of 66
     docs = documents(spark, [(1, " ".join(base)), (2, near), (3, far)])
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_rows_that_share_an_id_go_only_for_their_own_text(spark):
+    one, other = " ".join(numbered("w")), " ".join(numbered("v"))
+    docs = documents(spark, [(0, one + " end"), (1, one), (1, other), (1, other), (2, other + " end"), (None, one)])
+    got = sorted((r["doc_id"] or 0, r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert got == sorted([(0, one + " end"), (0, one), (1, other)])
