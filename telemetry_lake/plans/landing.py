@@ -128,24 +128,10 @@ def console_topic_view(spark: SparkSession, folder: str) -> DataFrame:
     """The console job over test-topic: every row of every micro-batch is printed untruncated and
     kept, so the rows that went through are returned."""
     root = run_folder(spark, "console")
-    path = f"{root}/view"
-
-    def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.show(ingest.ALL_ROWS, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        batch.unpersist()
-
-    q = (
-        decoded_view(_envelope_stream(spark, folder, "test-topic"))
-        .writeStream.foreachBatch(show_and_keep)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .queryName("test-topic_console")
-        .trigger(availableNow=True)
-        .start()
-    )
+    messages = decoded_view(_envelope_stream(spark, folder, "test-topic"))
+    q = ingest.console_sink(messages, "test-topic_console", AVAILABLE_NOW, root)
     q.awaitTermination()
-    return spark.read.schema("key string, value string, timestamp timestamp").parquet(path)
+    return spark.read.schema("key string, value string, timestamp timestamp").parquet(f"{root}/view")
 
 
 def compact_landed_partitions(spark: SparkSession, folder: str, rows_per_file: int = 2_000_000) -> DataFrame:

@@ -97,6 +97,17 @@ def test_console_view_prints_every_row(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("x" * 40) == 50
 
 
+def test_console_view_never_holds_a_whole_batch(spark, tmp_path, capsys, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise MemoryError("the whole batch in one string")
+
+    publish(spark, tmp_path, "test-topic", ["first\nline", "second"])
+    monkeypatch.setattr(type(spark.range(0)), "show", refuse)
+    assert landing.console_topic_view(spark, str(tmp_path)).count() == 2
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "|key|value|timestamp|" and sum("first\\nline" in x or "second" in x for x in lines) == 2
+
+
 def test_landing_restarts_without_loss_or_repeats(spark, tmp_path):
     folder, root = str(tmp_path / "topic"), str(tmp_path / "lake")
     publish(spark, folder, "topic-parq", [PAYLOAD % "a"])
