@@ -79,8 +79,8 @@ def sample_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]
                       budget: float = BUDGET, temper: float = TEMPER, rounds: int = ROUNDS, seed: int = 17) -> DataFrame:
     """``row`` (all columns of ``docs`` as one struct), source, lang, topic, tokens, probability and sampled.
 
-    A null source or language is a value of its own. The draw depends on doc_id and ``seed`` alone, so repeated
-    rows share their fate. An empty table gives an empty result.
+    A null source or language is a value of its own. The draw depends on doc_id, text and ``seed`` alone, so
+    repeated rows share their fate, and rows without doc_id are drawn by their texts. An empty table gives an empty result.
     """
     known = docs.select(F.struct("*").alias("row"), "source", "lang", text_topic().alias("topic"), token_count().alias("tokens"))
     sizes = written(known.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "sizes")
@@ -89,7 +89,7 @@ def sample_to_targets(docs: DataFrame, targets: Mapping[str, Mapping[str, float]
     )
     rates = written(rates, "rates")
     same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS])
-    draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return known.join(rates, same).select("row", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
 
 
