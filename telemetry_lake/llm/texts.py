@@ -84,10 +84,10 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return table[data]
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and bounds of each text's words among them."""
+def words(data: np.ndarray, bounds: np.ndarray, between: tuple[int, ...] = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and bounds of each text's words among them. Bytes ``between`` part words."""
     space = np.zeros(256, bool)
-    space[list(SPACES)] = True
+    space[list(between)] = True
     inside = ~space[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
