@@ -36,6 +36,9 @@ STEP_TOKENS = 1 << 16
 #: Tokens that a task packs at once, if no document is longer.
 BLOCK_TOKENS = 1 << 22
 
+LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MARKS = b".,;:!?"
+
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 1 << 19
 
@@ -46,7 +49,7 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 class WordTokenizer:
     """Token ids of texts, each distinct word being tokenized once.
 
-    This is right for tokenizers that drop white space and split words at it.
+    This is right for tokenizers that drop white space and that never join letters with sentence marks.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,14 +60,24 @@ class WordTokenizer:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new = [w for w in distinct if w not in self._known]
-        found = self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self._known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, found))
         return [self._known[w] for w in distinct]
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, with ``end_id`` behind each text, and the bounds of the texts. Null counts as empty."""
         data, bounds = utf8(column)
-        starts, ends, per_text = words(data, bounds)
+        starts, ends, _ = words(data, bounds)
+        # A mark at a word would make another word of it, so it stands alone.
+        kind = np.zeros(256, np.int8)
+        kind[list(LETTERS)], kind[list(MARKS)] = 1, 2
+        kind = kind[data]
+        parts = np.flatnonzero(kind[:-1] + kind[1:] == 3)
+        parts = parts[(kind[parts] > 0) & (kind[parts + 1] > 0)] + 1
+        at = np.zeros((2, len(data) + 1), bool)
+        at[0, starts] = at[1, ends] = at[:, parts] = True
+        starts, ends = np.flatnonzero(at[0]), np.flatnonzero(at[1])
+        per_text = np.searchsorted(starts, bounds)
         space = np.zeros(256, bool)
         space[list(SPACES)] = True
         offsets = np.concatenate(([0], np.cumsum(ends - starts)))

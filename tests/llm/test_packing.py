@@ -12,7 +12,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_documents_can_be_put_together_again(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
-    odd = [(-1, None), (-2, ""), (-3, " \n\t "), (-4, "Ünḯ ́x 日本 <|endoftext|> don't \x00\x1c \U0001f600 it's" * 3), (-5, "word " * 30_000)]
+    odd = [(-1, None), (-2, ""), (-3, " \n\t "), (-4, "Ünḯ ́x 日本 <|endoftext|> don't... a.b,c? x.'s 'll!é é.́ \x00\x1c \U0001f600 it's" * 3), (-5, "word " * 30_000)]
     docs = docs.union(spark.createDataFrame(odd, docs.schema)).withColumns({"ids": docs.doc_id, "window": docs.text}).repartition(3)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces = packing.pack_documents(docs, PATH, block_tokens=60_000).collect()
