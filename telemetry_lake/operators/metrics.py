@@ -99,6 +99,18 @@ def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
     return joined.withColumn("labels", F.map_concat(F.col("labels"), extra)).drop("_target_instance", "_target_labels")
 
 
+def attach_scrape_labels(scraped: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the scraped ``instance``, and its target's ``job`` and static labels, to labels that lack them."""
+    joined = scraped.join(target_index(targets), F.col("instance") == F.col("_target_instance"), "left")
+    of_target = F.coalesce(F.col("_target_labels"), F.create_map().cast("map<string,string>"))
+    of_target = F.map_filter(of_target, lambda k, v: k != "instance")
+    extra = F.map_filter(
+        F.map_concat(F.create_map(F.lit("instance"), F.col("instance")), of_target),
+        lambda k, v: ~F.array_contains(F.map_keys(F.col("labels")), k),
+    )
+    return joined.withColumn("labels", F.map_concat("labels", extra)).drop("_target_instance", "_target_labels")
+
+
 # ---------------------------------------------------------------- grid reads
 
 

@@ -196,7 +196,7 @@ def dense_offsets(rows: DataFrame, keys: list[str], order: list[str], ts_us: str
 def runs_with_sends(send_log: DataFrame, runs: DataFrame, warmup_s: int = WARMUP_S) -> DataFrame:
     """Measured sends with their run: the latest run of the same impl started at or before the
     send, if the send is before that run's end; the warm-up after the start is dropped."""
-    sends = send_log.dropDuplicates(["seq"]).select("seq", "impl", "status", F.unix_micros("ts").alias("t_us"))
+    sends = send_log.dropDuplicates(["seq"]).select("seq", "topic", "impl", "status", F.unix_micros("ts").alias("t_us"))
     w = Window.partitionBy("impl").orderBy("start_ts")
     ranges = runs.select(
         "impl",

@@ -25,10 +25,14 @@ def _counter_series(beans: DataFrame, pattern: str, label: str) -> DataFrame:
     return merged.withColumn(label, F.regexp_extract("path", pattern, 1))
 
 
+def broker_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The brokers' readings of their message counters: instance, topic, ts and value."""
+    return _counter_series(_beans(spark, folder), MESSAGES_IN, "topic").select("instance", "topic", "ts", "value")
+
+
 def broker_topic_message_rate(spark: SparkSession, folder: str, window_s: int = 300) -> DataFrame:
     """Messages in per second per broker and topic, per five-minute window."""
-    series = _counter_series(_beans(spark, folder), MESSAGES_IN, "topic")
-    return window_rates(series, ["instance", "topic"], window_s).select("window_start", "instance", "topic", "rate")
+    return window_rates(broker_message_counts(spark, folder), ["instance", "topic"], window_s).select("window_start", "instance", "topic", "rate")
 
 
 def broker_gc_rate(spark: SparkSession, folder: str, window_s: int = 300) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_lake.operators import metrics as m
-from telemetry_lake.operators import series_stats
+from telemetry_lake.operators import jmx, series_stats
 from telemetry_lake.session import read_table, run_folder
 from telemetry_lake.sources.exposition import metrics_text_export, metrics_text_scan
 
@@ -161,6 +161,21 @@ def scrape_body_samples(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_text_scan(read_table(spark, folder, "scrapes"))
 
 
+def metric_store_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the scraped series of the producers and the brokers' and coordinators' readings into one table of samples.
+
+    It is written as ``<root>/samples.parquet``, so panels read it when they are given ``root`` as their folder. Rows are sorted
+    by metric within files, so a panel skips most of them.
+    """
+    root = root or run_folder(spark, "metric-store")
+    targets = read_table(spark, folder, "targets")
+    scraped = m.attach_scrape_labels(metrics_text_scan(read_table(spark, folder, "scrapes")), targets)
+    columns = ["metric", "labels", "ts", "value"]
+    store = m.merge_series(scraped.select(columns), jmx.jmx_samples(read_table(spark, folder, "beans"), targets).select(columns))
+    store.sortWithinPartitions("metric", "ts").write.parquet(f"{root}/samples.parquet")
+    return _samples(spark, root)
+
+
 def gauge_text_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The latest value of every stored series as one exposition line, also written as text."""
     lines = metrics_text_export(_samples(spark, folder))

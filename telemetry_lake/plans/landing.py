@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.payload import encode_readings
+from telemetry_lake.operators import landing_audit as audit
 from telemetry_lake.operators import validation
 from telemetry_lake.operators.monitor import end_offsets as end_offsets_op
-from telemetry_lake.schemas import ENVELOPE, READING
+from telemetry_lake.schemas import ENVELOPE, LANDED, READING
 from telemetry_lake.session import read_table, run_folder, table_path
 from telemetry_lake.sources.topics import decoded_view, topic_publish, topic_source
-from telemetry_lake.streaming import ingest
+from telemetry_lake.streaming import device_state, ingest
 from telemetry_lake.streaming.compaction import compact_partitions
+from telemetry_lake.streaming.live_compaction import compact_live_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -144,6 +146,24 @@ def compact_landed_partitions(spark: SparkSession, folder: str, rows_per_file: i
     return ingest.read_landed(spark, dest, "parquet")
 
 
+def compaction_with_log_swap(spark: SparkSession, folder: str) -> DataFrame:
+    """Land half of topic-parq, compact the live table in place, land the rest on the same checkpoint, and read the table back.
+
+    The topic is copied to a folder of its own in two steps, as records that arrive before and after the compaction.
+    """
+    root = run_folder(spark, "live-compaction")
+    topic, path, checkpoint = f"{root}/topic", f"{root}/parquet", f"{root}/checkpoints/parquet-checkpoint"
+    envelopes = _envelopes(spark, folder).where(F.col("topic") == "topic-parq")
+    for half in (0, 1):
+        arrived = envelopes.where(F.pmod(F.xxhash64("partition", "offset"), F.lit(2)) == half)
+        arrived.repartition(4).write.mode("append").parquet(topic)
+        source = ingest.landing_readings(topic_source(spark, "topic-parq", path=topic))
+        ingest.resumable_ingest(source, "parquet", path, checkpoint, "topic-parq_sink", AVAILABLE_NOW).awaitTermination()
+        if half == 0:
+            compact_live_table(spark, path, checkpoint, LANDED)
+    return ingest.read_landed(spark, path, "parquet")
+
+
 def reading_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every envelope's payload time text with its literal date, zone date and Chicago hour."""
     return validation.reading_partition_keys(_envelopes(spark, folder))
@@ -160,6 +180,44 @@ def payload_defect_report(spark: SparkSession, folder: str, quarantine_path: str
     return validation.defect_counts(envelopes)
 
 
+def _landed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return _envelopes(spark, folder).where(F.col("topic").isin([topic for topic, _, _ in LANDING_ROUTES]))
+
+
+def curated_readings_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every valid reading of both landed topics once to ``<root>/readings``, and all other envelopes with their defects
+    to ``<root>/quarantine``; return the readings."""
+    root = root or run_folder(spark, "curated")
+    checked = validation.checked_readings(_landed_envelopes(spark, folder))
+    validation.rejected_envelopes(checked).write.parquet(f"{root}/quarantine")
+    readings = validation.curated_readings(checked)
+    readings.write.parquet(f"{root}/readings")
+    return spark.read.schema(readings.schema).parquet(f"{root}/readings")
+
+
+def device_state_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep each device's current state from both landed topics, read as streams, and return the state after all readings.
+
+    With the ``root`` of an earlier run, the query goes on from the state kept there.
+    """
+    root = root or run_folder(spark, "device-state")
+    parquet, json = (_envelope_stream(spark, folder, topic) for topic, _, _ in LANDING_ROUTES)
+    device_state.keep_device_state(parquet.unionByName(json), root, trigger=AVAILABLE_NOW).awaitTermination()
+    return device_state.read_device_state(spark, root)
+
+
+def landing_audit_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Count, per landing query and topic partition, the records taken once, repeatedly or never.
+
+    Missed envelopes are written unchanged to ``<root>/query=<name>``, where a topic source can read them again.
+    """
+    root = root or f"{run_folder(spark, 'audit')}/replay"
+    followed, records = audit.audited_records(_envelopes(spark, folder), read_table(spark, folder, "progress"))
+    missed = records.where("fate = 'missed'").select("query", *ENVELOPE.names)
+    missed.write.partitionBy("query").parquet(root)
+    return audit.landing_audit(followed, records)
+
+
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and landing date, readings arriving over an hour late or stamped over an hour ahead."""
     return validation.late_readings(_envelopes(spark, folder))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_lake.functions.payload import encode_readings
-from telemetry_lake.operators import workload
+from telemetry_lake.operators import experiments, monitor, workload
 from telemetry_lake.operators.send_stats import distinct_sends
+from telemetry_lake.plans.brokers import broker_message_counts
 from telemetry_lake.session import read_table, run_folder
 from telemetry_lake.schemas import ENVELOPE
 
@@ -68,6 +69,15 @@ def tuning_comparison_by_knob(spark: SparkSession, folder: str) -> DataFrame:
     return workload.tuning_breakdown(tuning_comparison_job(spark, folder))
 
 
+def experiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tuning run: knobs, load, what producers achieved, what brokers received, and how far consumers fell behind."""
+    return experiments.experiment_report(
+        *[read_table(spark, folder, name) for name in ("runs", "send_log", "control_log")],
+        broker_message_counts(spark, folder),
+        monitor.progress_backlog(monitor.progress_batches(read_table(spark, folder, "progress"))),
+    )
+
+
 # Reference SQL (DuckDB) for the deterministic workload queries.
 
 RAMP_SCHEDULE_SQL = """

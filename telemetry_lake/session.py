@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +61,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def copy_files(spark: SparkSession, folder: str, to: str) -> str:
+    """Copy a folder's files to the new folder ``to``, but for hidden ones; returns ``to``."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    for name in list_names(spark, folder):
+        if not name.startswith("."):
+            (source, path), (target, new) = _fs(spark, f"{folder}/{name}"), _fs(spark, f"{to}/{name}")
+            files.copy(source, path, target, new, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return to
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of one small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_text(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a new text file that appears whole or not at all: it is written under a hidden name and then renamed."""
+    fs, target = _fs(spark, path)
+    parent, _, name = path.rpartition("/")
+    _, draft = _fs(spark, f"{parent}/.{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft)
+    try:
+        first = True
+        for some in batched(lines, 10_000):
+            out.write((("" if first else "\n") + "\n".join(some)).encode())
+            first = False
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(path)
