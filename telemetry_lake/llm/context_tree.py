@@ -11,6 +11,7 @@ words that occur in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ EDGE = 0xFF
 
 FOLDS, FOLD = 7, 2
 
+#: Counts that a task holds before it merges them.
+MERGE = 1 << 19
+
 #: Word keys are negative and run keys are not; the end of a text is the word of this key.
 _WORD = np.uint64(1 << 63)
 _END = -1
@@ -63,26 +67,45 @@ def word_keys(data: np.ndarray, bounds: np.ndarray, rolling: Rolling) -> tuple[n
     return (rolling.ranges(rolling.sums(data), starts, ends) | _WORD).view(np.int64), per_text
 
 
+def merged(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys once, in order, with the sum of their counts."""
+    key = np.concatenate(keys)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    return key[first], np.add.reduceat(np.concatenate(times)[order], first)
+
+
 def _counts(depth: int):
-    """Every key of a block with its count in the training texts, 0 for keys of held-out texts alone."""
+    """Every key of a block with its count in the training texts, 0 for keys of held-out texts alone.
 
-    def run(block: pa.Table) -> pa.Table:
-        rolling, keys, times = Rolling(), [np.array([_END])], [np.zeros(1, np.int64)]
-        for batch in block.to_batches():
-            for part in chunks(batch):
+    Texts pass through one by one. Counts are merged whenever as many new ones wait as are held, so a task needs memory for the
+    distinct keys of its block only.
+    """
+
+    def run(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling, keys, times, held = Rolling(), [np.array([_END])], [np.zeros(1, np.int64)], MERGE
+        for batch in block:
+            number = batch.column("block")[0].as_py()
+            for part in chunks(batch, size=1 << 20):
                 data, bounds = utf8(part.column("text"))
                 learn = ~part.column("held_out").to_numpy(zero_copy_only=False)
-                times[0] += learn.sum()
+                keys.append(np.array([_END]))
+                times.append(np.array([learn.sum()]))
                 for key, per_text in (runs(data, bounds, depth), word_keys(data, bounds, rolling)):
                     learned = np.repeat(learn, np.diff(per_text))
                     for chosen, factor in ((learned, 1), (~learned, 0)):
                         found, n = np.unique(key[chosen], return_counts=True)
                         keys.append(found)
                         times.append(n * factor)
-        key, at = np.unique(np.concatenate(keys), return_inverse=True)
-        count = np.bincount(at, np.concatenate(times)).astype(np.int64)
-        number = np.full(len(key), block.column("block")[0].as_py(), np.int32)
-        return pa.table({"block": number, "key": key, "count": count})
+                if sum(map(len, keys)) > 2 * held:
+                    key, count = merged(keys, times)
+                    keys, times, held = [key], [count], max(MERGE, len(key))
+        key, count = merged(keys, times)
+        for at in range(0, len(key), MERGE):
+            some = slice(at, at + MERGE)
+            number_of = np.full(len(key[some]), number, np.int32)
+            yield pa.RecordBatch.from_pydict({"block": number_of, "key": key[some], "count": count[some]})
 
     return run
 
