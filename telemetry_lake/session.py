@@ -73,6 +73,13 @@ def copy_files(spark: SparkSession, folder: str, to: str) -> str:
     return to
 
 
+def move_file(spark: SparkSession, path: str, to: str) -> None:
+    """Rename one file."""
+    (fs, source), (_, target) = _fs(spark, path), _fs(spark, to)
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole text of one small file."""
     return spark.read.text(path, wholetext=True).first()[0]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from telemetry_lake.functions.payload import utf8_text
 from telemetry_lake.schemas import ENVELOPE
-from telemetry_lake.session import _fs, path_exists
+from telemetry_lake.session import _fs
+from telemetry_lake.streaming.publish import next_offsets, numbered, publish_stream
 
 
 def kafka_source_options(
@@ -121,7 +122,7 @@ def topic_publish(
     Returns the ``StreamingQuery`` for a streaming input, else ``None`` once the batch is written.
     Without a bootstrap address the records are appended as envelope files under ``path``, with
     the write time as record time. Each task of a batch writes to the topic partition of its number,
-    whose offsets go on from those already there; a stream's records have partition 0 and no offset.
+    whose offsets go on from those already there. A micro-batch that is repeated after a failure keeps its offsets.
     """
     records = as_records(df, topic)
     if bootstrap:
@@ -144,21 +145,8 @@ def topic_publish(
         F.lit(1).alias("timestampType"),
     )
     if df.isStreaming:
-        return (
-            files.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .option("compression", compression if compression in ("zstd", "snappy", "gzip", "lz4") else "zstd")
-            .start()
-        )
-    # The lower 33 bits of Spark's row ids count a task's rows from 0.
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    files = files.withColumns({"partition": F.spark_partition_id(), "offset": place})
-    if path_exists(df.sparkSession, path):
-        there = df.sparkSession.read.schema(ENVELOPE).parquet(path).where(F.col("topic") == topic)
-        ends = there.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-        moved = (F.col("offset") + F.coalesce("end", F.lit(0))).alias("offset")
-        files = files.join(ends, "partition", "left").select(*[moved if c == "offset" else F.col(c) for c in files.columns])
+        return publish_stream(files, topic, path, checkpoint, compression)
+    files = numbered(files, next_offsets(df.sparkSession, path, topic))
     files.write.mode("append").option("compression", "zstd").parquet(path)
     return None
 
