@@ -55,13 +55,28 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, np.ndarray] = {}
+        # Most words are plain letters. If the tokenizer changes letters one by one and keeps them together, such words can go
+        # straight to its model.
+        letters = LETTERS.decode()
+        changed = "".join(map(self._normalized, letters))
+        whole = self._tokenizer.pre_tokenizer is None or len(self._tokenizer.pre_tokenizer.pre_tokenize_str(changed)) == 1
+        self._plain = whole and len(changed) == len(letters) and changed.isascii() and changed == self._normalized(letters)
+        self._letters = bytes.maketrans(LETTERS, changed.encode()) if self._plain else None
+
+    def _normalized(self, text: str) -> str:
+        return self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
 
     def _ids(self, distinct: list[bytes]) -> list[np.ndarray]:
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = [w for w in distinct if w not in self._known]
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, found))
+        new, other, tokens = [w for w in distinct if w not in self._known], [], self._tokenizer.model.tokenize
+        for word in new:
+            if self._plain and word.isalpha():
+                self._known[word] = np.array([t.id for t in tokens(word.translate(self._letters).decode())], np.uint32)
+            else:
+                other.append(word)
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(other, found))
         return [self._known[w] for w in distinct]
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
