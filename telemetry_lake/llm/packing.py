@@ -12,6 +12,7 @@ Tasks tokenize and pack block by block. Nothing is shuffled, and a lost task can
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MARKS = b".,;:!?"
 
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 #: ids holds little-endian unsigned 32-bit token ids.
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step long"
@@ -54,7 +55,7 @@ class WordTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, np.ndarray] = {}
+        self._known: dict[bytes, bytes] = {}
         # Most words are plain letters. If the tokenizer changes letters one by one and keeps them together, such words can go
         # straight to its model.
         letters = LETTERS.decode()
@@ -66,17 +67,17 @@ class WordTokenizer:
     def _normalized(self, text: str) -> str:
         return self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
 
-    def _ids(self, distinct: list[bytes]) -> list[np.ndarray]:
+    def _ids(self, distinct: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new, other, tokens = [w for w in distinct if w not in self._known], [], self._tokenizer.model.tokenize
         for word in new:
             if self._plain and word.isalpha():
-                self._known[word] = np.array([t.id for t in tokens(word.translate(self._letters).decode())], np.uint32)
+                self._known[word] = array("I", [t.id for t in tokens(word.translate(self._letters).decode())]).tobytes()
             else:
                 other.append(word)
         found = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(other, found))
+        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, found))
         return [self._known[w] for w in distinct]
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +100,11 @@ class WordTokenizer:
         packed = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~space[data]])]
         ).dictionary_encode()
-        ids = [*self._ids(packed.dictionary.to_pylist()), np.array([end_id], np.uint32)]
+        ids = [*self._ids(packed.dictionary.to_pylist()), array("I", [end_id]).tobytes()]
         # The end is one more word of every text.
         code = np.insert(packed.indices.to_numpy().astype(np.int64), per_text[1:], len(ids) - 1)
-        size = np.array([len(i) for i in ids])
-        first, flat = np.cumsum(size) - size, np.concatenate(ids)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first, flat = np.cumsum(size) - size, np.frombuffer(b"".join(ids), np.uint32)
         stops = np.concatenate(([0], np.cumsum(size[code])))
         place = np.repeat(first[code] - stops[:-1], size[code]) + np.arange(stops[-1])
         return flat[place], stops[per_text + np.arange(len(per_text))]
