@@ -152,11 +152,11 @@ def poisson_arrivals(runs: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def generate_readings(ids: DataFrame, seed: int, id_cols=("seq",), ts: str = "ts", devices: int = DEVICES) -> DataFrame:
+def generate_readings(ids: DataFrame, seed: int, id_cols=("seq",), ts: str = "ts", devices: int = DEVICES, keep=()) -> DataFrame:
     """Synthetic readings with independent uniform fields, one per input row.
 
     ``device_id`` is ``iot_device_<k>``, k uniform on 1..devices; battery uniform on 20..100
-    inclusive; motion a fair coin; ``timestamp`` the row's time as UTC ISO text with 'Z'.
+    inclusive; motion a fair coin; ``timestamp`` the row's time as UTC ISO text with 'Z'. Columns to ``keep`` stay.
     """
     ident = [F.col(c) for c in id_cols]
     k = F.floor(uniform(seed, *ident, F.lit("device")) * devices) + 1
@@ -169,6 +169,7 @@ def generate_readings(ids: DataFrame, seed: int, id_cols=("seq",), ts: str = "ts
         (uniform(seed, *ident, F.lit("motion")) < 0.5).alias("motion_detected"),
         utc_iso_text(ts).alias("timestamp"),
         F.col(ts).alias("_ts"),
+        *keep,
     )
 
 

@@ -34,20 +34,17 @@ def generate_readings(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
 def ramp_workload(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Envelopes for the whole test load: ramp, Poisson arrivals and readings per run and topic."""
     arrivals = workload.poisson_arrivals(read_table(spark, folder, "runs"), seed)
-    ident = arrivals.withColumn("client", F.coalesce("client_id", F.lit("")))
-    readings = workload.generate_readings(ident.select("run_id", "topic", "client", "seq", "ts"), seed,
-                                          id_cols=("run_id", "topic", "client", "seq"))
-    payloads = encode_readings(readings).select(
-        "topic", "run_id", "client", "seq", F.col("_ts").alias("timestamp"), "value", F.unix_micros("_ts").alias("_t")
-    )
-    numbered = workload.dense_offsets(payloads, ["topic"], ["_t", "run_id", "client", "seq"], "_t")
-    return numbered.select(
+    # Offsets are given before payloads are made, so only times and ids are shuffled and sorted.
+    ident = arrivals.select("run_id", "topic", F.coalesce("client_id", F.lit("")).alias("client"), "seq", "ts", F.unix_micros("ts").alias("_t"))
+    numbered = workload.dense_offsets(ident, ["topic"], ["_t", "run_id", "client", "seq"], "_t")
+    readings = workload.generate_readings(numbered, seed, id_cols=("run_id", "topic", "client", "seq"), keep=("offset",))
+    return encode_readings(readings).select(
         F.lit(None).cast("binary").alias("key"),
         "value",
         "topic",
         F.lit(0).alias("partition"),
         F.col("offset").cast("long").alias("offset"),
-        "timestamp",
+        F.col("_ts").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
