@@ -121,6 +121,7 @@ def _parts(interval: int):
             opens.append(int(t[close]))
         bounds = np.array([0, *(c + 1 for c in closes), len(t)])
         out = {"open_us": pa.array(opens), "end_us": pa.array([*opens[1:], None], pa.int64()), "msg": pa.array(np.diff(bounds))}
+        out["last"] = pa.array(t[bounds[1:] - 1])
         for name in ("err", "drop", "delay"):
             out[name] = pa.array(np.diff(np.append(0, np.cumsum(chunk.column(name).to_numpy()))[bounds]))
         runs = chunk.select(["run"]).take(np.zeros(len(opens), np.int64))
@@ -129,10 +130,11 @@ def _parts(interval: int):
     return run
 
 
-def _finish(windows: DataFrame, keys: list[str]) -> DataFrame:
+def closed_windows(windows: DataFrame, rule: str) -> DataFrame:
+    """The statistics of those ``windows_of_runs`` that were closed: only these are reported."""
     span = (F.col("window_end_us") - F.col("window_start_us")) / F.lit(float(US))
-    return windows.select(
-        *keys,
+    return windows.where("window_end_us is not null").select(
+        *counting_rule(rule)["keys"],
         F.timestamp_micros("run_us").alias("run_start"),
         F.timestamp_micros("window_start_us").alias("window_start"),
         F.timestamp_micros("window_end_us").alias("window_end"),
@@ -152,7 +154,10 @@ def producer_runs(send_log: DataFrame, rule: str, gap_s: int = 60) -> DataFrame:
 
 
 def windows_of_runs(runs: DataFrame, rule: str, interval_s: int = 10, chunk_s: int = CHUNK_S) -> DataFrame:
-    """Closed statistics windows of ``producer_runs``, per series of the counting rule."""
+    """All windows of ``producer_runs``, per series of the counting rule: the one left open by a run has no end.
+
+    ``last_us`` is the time of the last send in the window, or the window's start if there is none.
+    """
     keys, interval = counting_rule(rule)["keys"], interval_s * US
     # As one struct, series with null parts still equal themselves.
     rows = runs.select(
@@ -162,30 +167,52 @@ def windows_of_runs(runs: DataFrame, rule: str, interval_s: int = 10, chunk_s: i
     steps = rows.select("run", "chunk", "t_us").groupBy("run", "chunk").applyInArrow(_steps(interval), f"{run}, chunk long, until long, leave long")
     openings = steps.groupBy("run").applyInArrow(_openings(interval), f"{run}, chunk long, open_us long")
     parts = rows.groupBy("run", "chunk").cogroup(openings.groupBy("run", "chunk")).applyInArrow(
-        _parts(interval), f"{run}, open_us long, end_us long, msg long, err long, drop long, delay long"
+        _parts(interval), f"{run}, open_us long, end_us long, msg long, last long, err long, drop long, delay long"
     )
     windows = parts.groupBy("run", F.col("open_us").alias("window_start_us")).agg(
         F.max("end_us").alias("window_end_us"),
+        F.max("last").alias("last_us"),
         F.sum("msg").alias("msg_count"),
         F.sum("err").alias("error_count"),
         F.sum("drop").alias("dropped_count"),
         F.sum("delay").alias("delay_sum"),
     )
-    return _finish(windows.where("window_end_us is not null").select("run.*", "*"), keys)
+    return windows.select("run.*", "*").drop("run")
 
 
-def ends_of_runs(runs: DataFrame, rule: str) -> DataFrame:
-    """Per series and run of ``producer_runs``: its first and last counted send."""
+def ends_of_runs(windows: DataFrame, rule: str) -> DataFrame:
+    """Per series and run of ``windows_of_runs``: its first and last counted send."""
     keys = counting_rule(rule)["keys"]
-    ends = runs.groupBy(*keys, "run_us").agg(F.max("t_us").alias("last_us"))
+    ends = windows.groupBy(*keys, "run_us").agg(F.max("last_us").alias("last_us"))
     return ends.select(*keys, F.timestamp_micros("run_us").alias("run_start"), F.timestamp_micros("last_us").alias("run_end"))
 
 
+def windows_from(sends: DataFrame, resume: DataFrame, rule: str, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
+    """``windows_of_runs`` from a known window on: what comes before it is not needed.
+
+    ``resume`` has, per ``series`` (a struct of the rule's keys), the start ``from_us`` of a window and the start
+    ``run_us`` of its run. ``sends`` has all sends of these series from then on, and may have more.
+    """
+    rows, keys = _rule_rows(sends, rule)
+    series = F.struct(*keys)
+    rows = rows.withColumn("series", series).join(resume.select("series", "from_us"), "series").where("t_us >= from_us")
+    # The send that opened a window by closing the one before was counted there.
+    opener = rows.groupBy("series").agg(F.min_by(F.struct("err", "drop", "delay"), F.struct("t_us", "seq")).alias("opener"))
+    windows = windows_of_runs(assign_runs(rows.drop("series", "from_us"), keys, gap_s), rule, interval_s)
+    known = resume.select("series", "from_us", F.col("run_us").alias("known_us")).join(opener, "series")
+    windows = windows.withColumn("series", series).join(known, "series")
+    counted = (F.col("window_start_us") == F.col("from_us")) & (F.col("known_us") < F.col("from_us"))
+    less = {"msg_count": F.lit(1), "error_count": "opener.err", "dropped_count": "opener.drop", "delay_sum": "opener.delay"}
+    columns = {name: F.col(name) - F.when(counted, F.col(of) if isinstance(of, str) else of).otherwise(0) for name, of in less.items()}
+    columns["run_us"] = F.when(F.col("run_us") == F.col("from_us"), F.col("known_us")).otherwise(F.col("run_us"))
+    return windows.withColumns(columns).drop("series", "from_us", "known_us", "opener")
+
+
 def topic_flush_windows(send_log: DataFrame, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
     """The first producer's windows: per topic, every attempt counts."""
-    return windows_of_runs(producer_runs(send_log, TOPIC_RULE, gap_s), TOPIC_RULE, interval_s)
+    return closed_windows(windows_of_runs(producer_runs(send_log, TOPIC_RULE, gap_s), TOPIC_RULE, interval_s), TOPIC_RULE)
 
 
 def client_flush_windows(send_log: DataFrame, interval_s: int = 10, gap_s: int = 60) -> DataFrame:
     """The second producer's windows: per topic and client, accepted sends only."""
-    return windows_of_runs(producer_runs(send_log, CLIENT_RULE, gap_s), CLIENT_RULE, interval_s)
+    return closed_windows(windows_of_runs(producer_runs(send_log, CLIENT_RULE, gap_s), CLIENT_RULE, interval_s), CLIENT_RULE)

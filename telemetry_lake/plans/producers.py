@@ -51,47 +51,48 @@ def streaming_client_send_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _runs(sends: DataFrame, rule: str, root: str) -> DataFrame:
-    """A rule's sends with their runs, written once for all that is derived from them."""
-    fw.producer_runs(sends, rule).write.parquet(f"{root}/{rule}-runs")
-    return sends.sparkSession.read.parquet(f"{root}/{rule}-runs")
-
-
-def _streamed_runs(spark: SparkSession, folder: str, rule: str, root: str) -> DataFrame:
-    """The runs of all sends that a stream over the send log has taken so far, in whatever order they came."""
+def _streamed_windows(spark: SparkSession, folder: str, rule: str, kept: str) -> DataFrame:
+    """All windows after the sends that a stream over the send log has taken so far, in whatever order they came."""
     sends = send_stats_stream.send_log_stream(spark, table_path(folder, "send_log"))
-    sends = sends.where(F.col("impl") == send_stats.counting_rule(rule)["impl"])
-    query = send_stats_stream.start_taking_sends(sends, f"{root}/sends", f"{root}/checkpoint", f"{rule}_sends", {"availableNow": True})
+    query = send_stats_stream.start_flush_windows(sends, rule, kept, f"{rule}_windows", {"availableNow": True})
     query.awaitTermination()
-    return _runs(spark.read.schema(sends.schema).parquet(f"{root}/sends"), rule, root)
+    return send_stats_stream.read_flush_windows(spark, kept, rule)
 
 
-def _written_windows(runs: DataFrame, rule: str, root: str) -> DataFrame:
-    fw.windows_of_runs(runs, rule).write.parquet(f"{root}/windows")
-    return runs.sparkSession.read.parquet(f"{root}/windows")
+def _written(windows: DataFrame, path: str) -> DataFrame:
+    """Windows written once for all that is derived from them."""
+    windows.write.parquet(path)
+    return windows.sparkSession.read.parquet(path)
 
 
-def kpython_producer_stats_job(spark: SparkSession, folder: str, run_log_path: str | None = None) -> DataFrame:
+def kpython_producer_stats_job(
+    spark: SparkSession, folder: str, run_log_path: str | None = None, kept: str | None = None
+) -> DataFrame:
     """The first producer's own statistics windows per topic, from the send log read as a stream.
 
     Also writes run-log CSV files (one folder per topic and run, with header; seconds and rate at 2 decimals, delay
-    at 4) and the gauges of each closed window.
+    at 4) and the gauges of each closed window. ``kept`` names the folder of the stream's state: a later call with the
+    same one reads only the sends that are new.
     """
     root = run_folder(spark, "topic-windows")
-    windows = _written_windows(_streamed_runs(spark, folder, TOPIC_RULE, root), TOPIC_RULE, root)
+    windows = _written(_streamed_windows(spark, folder, TOPIC_RULE, kept or f"{root}/kept"), f"{root}/windows")
+    windows = fw.closed_windows(windows, TOPIC_RULE)
     run_log_sink(windows, run_log_path or f"{root}/logs")
     stats_to_gauges(windows, "kpython").write.parquet(f"{root}/gauges")
     return windows.select("topic", "run_start", *STAT_COLUMNS[:2], "elapsed_seconds", *STAT_COLUMNS[2:])
 
 
-def ckafka_producer_stats_job(spark: SparkSession, folder: str, gauge_path: str | None = None) -> DataFrame:
+def ckafka_producer_stats_job(
+    spark: SparkSession, folder: str, gauge_path: str | None = None, kept: str | None = None
+) -> DataFrame:
     """The second producer's own statistics windows per topic and client (accepted sends only), from the send log read
-    as a stream. Also writes the gauges of each closed window, and the zeros set when a client stops."""
+    as a stream. Also writes the gauges of each closed window, and the zeros set when a client stops. ``kept`` is as in
+    ``kpython_producer_stats_job``."""
     root = run_folder(spark, "client-windows")
-    runs = _streamed_runs(spark, folder, CLIENT_RULE, root)
-    windows = _written_windows(runs, CLIENT_RULE, root)
-    stats_to_gauges(windows, "ckafka").unionByName(stop_zeros(runs)).write.parquet(gauge_path or f"{root}/gauges")
-    return windows.select("topic", "client_id", *STAT_COLUMNS)
+    windows = _written(_streamed_windows(spark, folder, CLIENT_RULE, kept or f"{root}/kept"), f"{root}/windows")
+    closed = fw.closed_windows(windows, CLIENT_RULE)
+    stats_to_gauges(closed, "ckafka").unionByName(stop_zeros(windows)).write.parquet(gauge_path or f"{root}/gauges")
+    return closed.select("topic", "client_id", *STAT_COLUMNS)
 
 
 GAUGES = [
@@ -118,9 +119,9 @@ def stats_to_gauges(windows: DataFrame, impl: str) -> DataFrame:
     return samples.select("g.metric", "topic", "client_id", "impl", "ts", "g.value")
 
 
-def stop_zeros(runs: DataFrame) -> DataFrame:
+def stop_zeros(windows: DataFrame) -> DataFrame:
     """The zeros that a second-producer client's gauges get when its run ends; dropped messages keep their value."""
-    return fw.ends_of_runs(runs, CLIENT_RULE).select(
+    return fw.ends_of_runs(windows, CLIENT_RULE).select(
         F.explode(F.array(*[F.lit(m) for m in ZEROED_ON_STOP])).alias("metric"),
         "topic",
         "client_id",
@@ -134,9 +135,11 @@ def send_stats_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """The gauge samples both producers export: per closed window, zeros when a second-producer
     client's run ends (never for dropped), and the per-topic rate setting after each write."""
     send_log, root = read_table(spark, folder, "send_log"), run_folder(spark, "gauges")
-    topic_g = stats_to_gauges(fw.windows_of_runs(_runs(send_log, TOPIC_RULE, root), TOPIC_RULE), "kpython")
-    clients = _runs(send_log, CLIENT_RULE, root)
-    client_g, ends = stats_to_gauges(fw.windows_of_runs(clients, CLIENT_RULE), "ckafka"), stop_zeros(clients)
+    topics, clients = (
+        _written(fw.windows_of_runs(fw.producer_runs(send_log, rule), rule), f"{root}/{rule}") for rule in (TOPIC_RULE, CLIENT_RULE)
+    )
+    topic_g = stats_to_gauges(fw.closed_windows(topics, TOPIC_RULE), "kpython")
+    client_g, ends = stats_to_gauges(fw.closed_windows(clients, CLIENT_RULE), "ckafka"), stop_zeros(clients)
     lam = settings.effective_settings(read_table(spark, folder, "control_log")).where(F.col("setting") == "lambda")
     lam = lam.select(
         F.lit("kafka_producer_lambda").alias("metric"),

@@ -183,15 +183,35 @@ def test_streams_take_late_sends_and_restart(spark, tmp_path):
         if i % 2:  # each round restarts both queries on what has come since
             stream = send_stats_stream.send_log_stream(spark, source, {"maxFilesPerTrigger": 1})
             now = {"availableNow": True}
-            send_stats_stream.start_taking_sends(stream, f"{out}/taken", f"{out}/c1", "taking", now).awaitTermination()
+            send_stats_stream.start_flush_windows(stream, "topic", f"{out}/windows", "windows", now).awaitTermination()
             send_stats_stream.start_stream_stats(stream, "topic", f"{out}/stats", f"{out}/c2", "stats", now).awaitTermination()
     sends = _sends(spark, rows)
-    windows = fw.topic_flush_windows(spark.read.parquet(f"{out}/taken"))
+    windows = fw.closed_windows(send_stats_stream.read_flush_windows(spark, f"{out}/windows", "topic"), "topic")
     assert sorted(windows.collect()) == sorted(fw.topic_flush_windows(sends).collect()) != []
     stats = send_stats_stream.read_stream_stats(spark, f"{out}/stats", "topic")
     assert sorted(stats.collect()) == sorted(send_stats.topic_send_stats(sends).collect())
 
 
+@pytest.mark.parametrize("late", [0, 300])
+def test_streamed_windows_go_on_from_the_open_one(spark, tmp_path, late):
+    import random
+
+    rnd, rows, t = random.Random(late), [], 0.0
+    for seq in range(400):  # two clients, ties, and pauses that end a run
+        t += rnd.choice([0, rnd.uniform(0, 8), rnd.uniform(0, 8), rnd.uniform(40, 80)])
+        rows.append((seq, ts(round(t, 6)), "t", "ckafka", rnd.choice([None, "c"]), rnd.choice(["ok", "failed", "rejected"]), seq))
+    arrived = sorted(rows, key=lambda r: r[1].timestamp() + rnd.uniform(0, late))
+    source, root = str(tmp_path / "sends"), str(tmp_path / "kept")
+    for i in range(0, 400, 80):
+        _sends(spark, arrived[i : i + 80] + arrived[max(i - 2, 0) : i]).coalesce(1).write.mode("append").parquet(source)
+        stream = send_stats_stream.send_log_stream(spark, source)
+        send_stats_stream.start_flush_windows(stream, "client", root, "going_on", {"availableNow": True}).awaitTermination()
+    got = send_stats_stream.read_flush_windows(spark, root, "client")
+    want = fw.windows_of_runs(fw.producer_runs(_sends(spark, rows), "client"), "client")
+    key = lambda r: (str(r.client_id), r.window_start_us)
+    assert sorted(got.select(want.columns).collect(), key=key) == sorted(want.collect(), key=key) != []
+
+
 def test_effective_settings_example(spark):
     rows = [("t", "lambda", ts(i), raw) for i, raw in enumerate(["x", "12", "abc", "-3", " 7.5 "])]
     rows += [("t", "producers", ts(i), raw) for i, raw in enumerate(["3", "2.5", "-1"])]
