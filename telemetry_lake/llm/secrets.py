@@ -42,26 +42,35 @@ FALSE_DISMISSALS = 0.01
 _BINS = 400
 
 
-def spans_of(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
-    """Leftmost non-overlapping matches as (start, kind, end, value): code points, end exclusive.
+def pieces_of(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches in order, each with the lengths of itself and of the gap before it.
 
-    The pieces between the matches and the matches themselves alternate, so their lengths add up to positions.
+    The text after the last match is a gap without a match.
     """
     whole = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
     value = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(group + 1))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    pieces = F.transform(parts, lambda p, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("i"), F.length(p["gap"]).alias("gap"), F.length(p["whole"]).alias("length"), p["value"].alias("value")
+    ))
+    return F.when(text.rlike(pattern), pieces).otherwise(F.array().cast("array<struct<kind:int,i:int,gap:int,length:int,value:string>>"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["whole"])
-        found = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["whole"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
-        )
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(none)
+def spans_of(pieces: DataFrame) -> DataFrame:
+    """``row, kind, start, end, value`` of the matches (code points, end exclusive) from the pieces of each row.
+
+    Positions are running sums over a row's pieces, so the work grows in proportion to the matches. Strings that may be
+    random count only where no fixed pattern found something.
+    """
+    each = W.partitionBy("row", "kind").orderBy("i")
+    spans = pieces.repartition("row").withColumn("end", F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(each).cast("int"))
+    spans = spans.filter("length is not null and (kind > 0 or length(value) >= 6)")
+    spans = spans.select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value")
+    fixed, row = F.col("kind") < KINDS.index("random"), W.partitionBy("row")
+    before = row.orderBy("start", "kind").rowsBetween(W.unboundedPreceding, -1)
+    after = row.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(W.unboundedPreceding, -1)
+    spans = spans.withColumns({"last": F.max(F.when(fixed, F.col("end"))).over(before), "next": F.min(F.when(fixed, F.col("start"))).over(after)})
+    return spans.filter(fixed | (F.expr("coalesce(last <= start, true)") & F.expr("coalesce(next >= end, true)"))).drop("last", "next")
 
 
 def surprise(value: Column) -> Column:
@@ -123,31 +132,20 @@ def scan(docs: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
     where no fixed pattern already found something. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    assign = F.filter(spans_of(text, ASSIGN, 0, 1), lambda s: F.length(s["value"]) >= 6)
-    known = docs.select(
-        "doc_id",
-        F.concat(assign, spans_of(text, ACCESS, 1), spans_of(text, HEX, 2)).alias("base"),
-        spans_of(text, CANDIDATE, 3).alias("candidates"),
-    )
-    new = F.filter(
-        "candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    pieces = F.concat(pieces_of(text, ASSIGN, 0, 1), pieces_of(text, ACCESS, 1), pieces_of(text, HEX, 2), pieces_of(text, CANDIDATE, 3))
+    known = written(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces.alias("pieces")), "pieces")
+    random = F.col("kind") == KINDS.index("random")
+    spans = spans_of(known.select("row", F.inline("pieces"))).select(
+        "row", F.struct("start", "kind", "end").alias("span"),
+        F.when(random, length_class(F.length("value"))).alias("class"), F.when(random, surprise(F.col("value"))).alias("surprise"),
     )
-    short = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-    tested = lambda s: F.struct(
-        short(s).alias("span"), length_class(F.length(s["value"])).alias("class"), surprise(s["value"]).alias("surprise")
-    )
-    known = known.select("doc_id", F.transform("base", short).alias("base"), F.transform(new, tested).alias("tested"))
-    known = written(known, "spans")
-    levels = dismissal_levels(known.select(F.inline("tested")), share).collect()  # one row for each doubling of length
-
-    def ordinary(t: Column) -> Column:
-        out = F.lit(False)
-        for r in levels:
-            out = out | ((t["class"] == r["class"]) & (t["surprise"] >= r["level"]))
-        return out
-
-    random = F.transform(F.filter("tested", lambda t: ~ordinary(t)), lambda t: t["span"])
-    return known.select("doc_id", "base", F.array_sort(F.concat("base", random)).alias("found"))
+    spans = written(spans, "spans")
+    levels = dismissal_levels(spans.filter("class is not null"), share)  # one row for each doubling of length
+    reported = spans.join(F.broadcast(levels), "class", "left").filter("level is null or surprise < level")
+    found = reported.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("found"))
+    found = known.select("doc_id", "row").join(found, "row", "left")
+    found = found.select("doc_id", F.coalesce("found", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("found"))
+    return found.select("doc_id", F.filter("found", lambda s: s["kind"] < KINDS.index("random")).alias("base"), "found")
 
 
 def listed(spans: Column) -> Column:
@@ -162,5 +160,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS[:3]],
-        F.sha2(listed(F.array_sort("base")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
