@@ -30,12 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that share a doc_id but not their text are different documents.
     """
-    known = docs.filter("doc_id is not null").withColumn("near_key", F.xxhash64("doc_id", "text"))
-    groups = near_dedup.near_duplicates(known.select(F.col("near_key").alias("doc_id"), "text"), **NEAR)
+    known = docs.filter("doc_id is not null").select(F.struct("*").alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("near_key"))
+    groups = near_dedup.near_duplicates(known.select(F.col("near_key").alias("doc_id"), "row.text"), **NEAR)
     groups = groups.select(F.col("doc_id").alias("near_key"), "component_id").distinct()
     first = known.select("doc_id", "near_key").join(groups, "near_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "near_key")).alias("first"))
     one = known.join(first.select("first.near_key"), "near_key", "left_semi").dropDuplicates(["near_key"])
-    return one.select(docs.columns).union(docs.filter("doc_id is null"))
+    return one.select("row.*").union(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with ``shard`` and ``slot``, their place in it."""
-    return sharding.assign_shards(docs).select("row.*", "shard", "slot")
+    """The documents with ``shard`` and ``slot``, their place in it. These replace columns of the same names."""
+    return sharding.assign_shards(docs.drop("shard", "slot")).select("row.*", "shard", "slot")
 
 
 STAGES = [
