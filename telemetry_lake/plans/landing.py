@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from telemetry_lake.functions.payload import encode_readings
 from telemetry_lake.operators import landing_audit as audit
 from telemetry_lake.operators import validation
+from telemetry_lake.operators.episodes import episodes
 from telemetry_lake.operators.monitor import end_offsets as end_offsets_op
 from telemetry_lake.schemas import ENVELOPE, LANDED, READING
 from telemetry_lake.session import read_table, run_folder, table_path
@@ -195,6 +196,12 @@ def curated_readings_job(spark: SparkSession, folder: str, root: str | None = No
     return spark.read.schema(readings.schema).parquet(f"{root}/readings")
 
 
+def motion_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device began to see motion, when it last did, and when it was clear again, from the valid readings of both topics."""
+    readings = validation.curated_readings(validation.checked_readings(_landed_envelopes(spark, folder)))
+    return episodes(readings, ["device_id"], "motion_detected")
+
+
 def device_state_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep each device's current state from both landed topics, read as streams, and return the state after all readings.
 
