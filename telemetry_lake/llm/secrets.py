@@ -1,17 +1,21 @@
 """Secrets in texts: three fixed patterns, and long strings that pass as random.
 
-A string over a known alphabet is put to three tests of randomness: a chi-squared test of its letters over
-three groups of the alphabet, a runs test about the alphabet's middle, and the correlation of neighbours.
-Their p-values are combined by Fisher's method. Ordinary words fail clearly. Among strings of similar length,
-the Benjamini-Hochberg rule decides which failures count, so at most a small share of the strings dismissed as
-ordinary are random; the others are reported.
-
-Everything is a column expression. Every p-value has a closed form: a chi-squared variable with 2 degrees of
-freedom exceeds x with probability exp(-x / 2), and exp(-z * z / 2) bounds both tails of a normal one.
+A string over a known alphabet is put to three tests of randomness: a chi-squared test of how evenly it uses the
+alphabet's letters, a runs test about the alphabet's middle, and the correlation of neighbours. A counter is too even
+to be random, and words are not even enough, so both sides count. Each test gives a standard normal value; their
+squares together have a chi-squared distribution with 3 degrees of freedom, whose tail is the string's p-value.
+
+Random strings have p-values spread evenly over 0 to 1, all others have small ones. So those above one half tell how
+many random strings there are among strings of similar length, and how many of the strings above any other level are
+not random. The lowest level at which these stay a small share of what is reported is taken.
+
+Everything is a column expression.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -27,19 +31,20 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
-#: Alphabets by name: a pattern that the whole string matches, the letters in order, and where groups 2 and 3 begin.
+#: Alphabets by name: a pattern that the whole string matches, and the letters in order.
 ALPHABETS = {
-    "decimal": ("^[0-9]+$", "0123456789", (3, 6)),
-    "hex": ("^[0-9a-f]+$", "0123456789abcdef", (5, 10)),
-    "upper hex": ("^[0-9A-F]+$", "0123456789ABCDEF", (5, 10)),
-    "base32": ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (10, 20)),
-    "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 52)),
+    "decimal": ("^[0-9]+$", "0123456789"),
+    "hex": ("^[0-9a-f]+$", "0123456789abcdef"),
+    "upper hex": ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    "base32": ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 
-#: Share of random strings that may be among those dismissed as ordinary.
-FALSE_DISMISSALS = 0.01
+#: Share of the reported strings that may be ordinary.
+FALSE_DISCOVERIES = 0.05
 
-_BINS = 400
+#: P-values are counted in bins of a twentieth of a decade: up to bin EVEN they are above one half, and LAST holds the rest.
+EVEN, LAST = 6, 120
 
 
 def pieces_of(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
@@ -73,39 +78,56 @@ def spans_of(pieces: DataFrame) -> DataFrame:
     return spans.filter(fixed | (F.expr("coalesce(last <= start, true)") & F.expr("coalesce(next >= end, true)"))).drop("last", "next")
 
 
+def squared_counts(codes: Column) -> Column:
+    """How often each letter occurs, squared and summed over the letters."""
+    start = F.struct(F.lit(-1).alias("letter"), F.lit(0).cast("long").alias("run"), F.lit(0).cast("long").alias("total"))
+
+    def add(seen: Column, letter: Column) -> Column:
+        run = F.when(seen["letter"] == letter, seen["run"] + 1).otherwise(F.lit(1).cast("long"))
+        return F.struct(letter.alias("letter"), run.alias("run"), (seen["total"] + 2 * run - 1).alias("total"))
+
+    return F.aggregate(F.sort_array(codes), start, add, lambda seen: seen["total"])
+
+
+def tail(x: Column) -> Column:
+    """-log10 of the probability that a chi-squared variable with 3 degrees of freedom exceeds ``x``."""
+    # The normal tail by Hastings' approximation, with an error under 0.00003.
+    t = 1 / (1 + 0.47047 * F.sqrt(x / 2))
+    normal = t * (0.3480242 + t * (-0.0958798 + t * 0.7478556))
+    return x / 2 / math.log(10) - F.log10(normal + F.sqrt(2 * x / math.pi))
+
+
 def surprise(value: Column) -> Column:
-    """-log10 of the probability that a random string over the same alphabet looks this regular."""
+    """-log10 of the probability that a random string over the same alphabet deviates as much."""
     alphabet = F.lit(ALPHABETS["base64"][1])
-    second, third = (F.lit(x) for x in ALPHABETS["base64"][2])
     for name in ("base32", "upper hex", "hex", "decimal"):
-        pattern, letters, cuts = ALPHABETS[name]
-        fits = value.rlike(pattern)
-        alphabet = F.when(fits, F.lit(letters)).otherwise(alphabet)
-        second, third = F.when(fits, cuts[0]).otherwise(second), F.when(fits, cuts[1]).otherwise(third)
-    plain = F.translate(value, "-_", "+/")
-    codes = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1)
-    known = F.struct(codes.alias("x"), F.length(alphabet).cast("double").alias("k"), second.alias("b"), third.alias("c"))
+        pattern, letters = ALPHABETS[name]
+        alphabet = F.when(value.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    letters = F.filter(F.split(F.translate(value, "-_", "+/"), ""), lambda c: c != "")
+
+    def coded(s: Column) -> Column:
+        codes = F.transform(s["letters"], lambda c: F.instr(s["alphabet"], c) - 1)
+        return F.struct(codes.alias("x"), F.length(s["alphabet"]).cast("double").alias("k"))
 
     def tests(s: Column) -> Column:
         x, k = s["x"], s["k"]
         n = F.size(x).cast("double")
-
-        def group(low: Column, high: Column) -> Column:
-            expected = n * (high - low) / k
-            seen = F.size(F.filter(x, lambda v: (v >= low) & (v < high)))
-            return F.pow(seen - expected, F.lit(2)) / expected
-
-        uniform = (group(F.lit(0), s["b"]) + group(s["b"], s["c"]) + group(s["c"], k)) / 2
+        # The cube root of a chi-squared variable is nearly normal.
+        spare = 2 / (9 * (k - 1))
+        even = (F.cbrt((k / n * squared_counts(x) - n) / (k - 1)) - 1 + spare) / F.sqrt(spare)
         pairs = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         middle = k / 2
         changes = F.size(F.filter(pairs, lambda p: (p["a"] < middle) != (p["b"] < middle)))
-        runs = F.pow(changes - (n - 1) / 2, F.lit(2)) / ((n - 1) / 4) / 2
+        runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         mean, spread = (k - 1) / 2, (k * k - 1) / 12
-        serial = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + (p["a"] - mean) * (p["b"] - mean)) / spread
-        together = uniform + runs + F.pow(serial, F.lit(2)) / (n - 1) / 2
-        return (together - F.log(1 + together + together * together / 2)) / F.log(F.lit(10.0))
+        serial = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + (p["a"] - mean) * (p["b"] - mean)) / spread / F.sqrt(n - 1)
+        return even * even + runs * runs + serial * serial
 
-    return F.transform(F.array(known), tests)[0]
+    # As an argument of transform, each step's value is computed once, however often the next one uses it.
+    steps = F.array(F.struct(letters.alias("letters"), alphabet.alias("alphabet")))
+    for step in (coded, tests, tail):
+        steps = F.transform(steps, step)
+    return steps[0]
 
 
 def length_class(length: Column) -> Column:
@@ -113,19 +135,25 @@ def length_class(length: Column) -> Column:
     return F.floor(F.log2(length / F.lit(20.0))).cast("int")
 
 
-def dismissal_levels(found: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
-    """``class, level``: strings of a class at or above its level are ordinary (Benjamini-Hochberg).
+def report_levels(found: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
+    """``class, level``: strings of a class whose surprise is below its level are reported.
 
-    P-values are counted in bins of a twentieth of a decade, so the ranks come from a table of fixed size.
+    ``share`` bounds the ordinary ones among them, as estimated from the strings with a p-value above one half.
     """
-    bins = found.groupBy("class", F.least(F.floor(F.col("surprise") * 20), F.lit(_BINS)).alias("bin")).count()
+    bins = found.groupBy("class", F.least(F.floor(F.col("surprise") * 20), F.lit(LAST)).alias("bin")).count()
     each = W.partitionBy("class")
-    ranked = bins.withColumn("upto", F.sum("count").over(each.orderBy(F.desc("bin")))).withColumn("all", F.sum("count").over(each))
-    passed = F.pow(F.lit(10.0), -F.col("bin") / 20) * F.col("all") <= share * F.col("upto")
-    return ranked.filter(passed).groupBy("class").agg((F.min("bin") / 20).alias("level"))
-
-
-def scan(docs: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
+    ranked = bins.withColumns({
+        "reported": F.sum("count").over(each.orderBy("bin")),
+        "even": F.coalesce(F.sum(F.when(F.col("bin") < EVEN, F.col("count"))).over(each), F.lit(0)),
+    })
+    upto = F.greatest(F.col("bin") + 1, F.lit(EVEN))
+    chance = lambda b: F.pow(F.lit(10.0), -b / 20)
+    random = (F.col("even") + 1) / (1 - chance(F.lit(EVEN))) * (1 - chance(upto))
+    fine = (F.col("bin") < LAST) & (F.col("reported") - random <= share * F.col("reported"))
+    return ranked.groupBy("class").agg((F.coalesce(F.max(F.when(fine, upto)), F.lit(EVEN)) / 20).alias("level"))
+
+
+def scan(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
     """``doc_id`` and ``found``, an array of (start, kind, end) ordered by start, then kind; kinds count as in KINDS.
 
     One row per row of ``docs``. A null text counts as empty and has no spans. Random strings are added only
@@ -140,8 +168,8 @@ def scan(docs: DataFrame, share: float = FALSE_DISMISSALS) -> DataFrame:
         F.when(random, length_class(F.length("value"))).alias("class"), F.when(random, surprise(F.col("value"))).alias("surprise"),
     )
     spans = written(spans, "spans")
-    levels = dismissal_levels(spans.filter("class is not null"), share)  # one row for each doubling of length
-    reported = spans.join(F.broadcast(levels), "class", "left").filter("level is null or surprise < level")
+    levels = report_levels(spans.filter("class is not null"), share)  # one row for each doubling of length
+    reported = spans.join(F.broadcast(levels), "class", "left").filter("class is null or surprise < level")
     found = reported.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("found"))
     found = known.select("doc_id", "row").join(found, "row", "left")
     found = found.select("doc_id", F.coalesce("found", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("found"))
