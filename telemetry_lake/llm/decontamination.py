@@ -5,7 +5,7 @@ its lower-cased letters and digits. Only a capital tells a name, which copies in
 have at the start of a sentence. So each text is read in three forms: with names inside sentences as placeholders,
 with no names, and with capitalised first words of sentences as names too. Windows of five template words are
 hash-joined between documents and benchmark items, and one form in common is enough. Windows at the same distance
-belong to one occurrence. In it, a window does not count if it replaces a value that is kept or replaced otherwise
+belong to one occurrence; they are looked up only where a document has one of an item's rarest windows. In it, a window does not count if it replaces a value that is kept or replaced otherwise
 elsewhere. A document leaks an item when it holds at least 0.8 of the item's windows.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from telemetry_lake.llm.tables import written
@@ -148,6 +149,21 @@ def _bitmap(windows: DataFrame) -> bytes:
     return bytes(out)
 
 
+def candidates(found: DataFrame, wanted: DataFrame, share: float) -> DataFrame:
+    """``key, item`` of documents and items that have one of the item's rarest windows in common.
+
+    A document that holds ``share`` of an item's windows lacks too few to lack all of these. So phrases that many items
+    have in common don't pair every document with every item.
+    """
+    holders = wanted.groupBy("template").agg(F.count_distinct("item").alias("holders"))
+    places = wanted.join(holders, "template").groupBy("item", "item_at").agg(F.max("holders").alias("holders"), F.collect_set("template").alias("templates"))
+    item = W.partitionBy("item")  # as many rows as one benchmark item has words
+    places = places.withColumns({"place": F.row_number().over(item.orderBy("holders", "item_at")), "all": F.count("*").over(item)})
+    rarest = places.filter(F.col("place") <= F.floor((1 - share) * F.col("all") + 1e-6) + 1)
+    rarest = rarest.select("item", F.explode("templates").alias("template")).distinct()
+    return found.select("key", "template").join(rarest, "template").select("key", "item").distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, width: int = WIDTH) -> DataFrame:
     """``key, item_id, share`` for every document and benchmark item that it leaks.
 
@@ -161,13 +177,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, width: in
     wanted = wanted.select(F.col("key").alias("item"), F.col("at").alias("item_at"), F.col("form").alias("item_form"), "template", F.col("slots").alias("item_slots"))
     bitmap = _bitmap(wanted)
     found = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(_windows(width, bitmap), _WINDOW)
+    found = written(found, "windows")
     pairs = F.array_distinct(
         F.filter(
             F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0
         )
     )
     openers = (F.col("form") == OPENERS) | (F.col("item_form") == OPENERS)
-    hits = found.join(wanted, "template").select(
+    hits = candidates(found, wanted, share).join(wanted, "item").join(found, ["key", "template"]).select(
         "key", "item", (F.col("at") - F.col("item_at")).alias("distance"), F.struct("item_at", openers.alias("openers"), pairs.alias("pairs")).alias("window")
     )
     # Lists below hold at most a few entries for each window of one benchmark item.
