@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from telemetry_lake.operators.monitor import OFFSET_MAP
 from telemetry_lake.operators.ranges import range_join
 
-REPORT = f"name string, id string, batchId bigint, sources array<struct<startOffset {OFFSET_MAP}, endOffset {OFFSET_MAP}>>"
+REPORT = (
+    f"name string, id string, batchId bigint, sources array<struct<startOffset {OFFSET_MAP}, endOffset {OFFSET_MAP}>>, "
+    "timestamp string, durationMs struct<triggerExecution bigint>"
+)
 
 PLACE = ["query", "topic", "partition"]
 
@@ -22,17 +25,19 @@ BLOCK = 1 << 24
 
 
 def taken_ranges(progress: DataFrame) -> DataFrame:
-    """``query, id, batch, topic, partition, start, end`` of every source's range in every report.
+    """``query, id, batch, topic, partition, start, end`` of every source's range in every report, and the end of its batch (``ended_us``).
 
     A partition without a start is read from 0. A source without any start takes nothing: its range is empty.
     """
-    reports = progress.select(F.from_json("json", REPORT).alias("r")).select("r.*").dropna(how="any")
-    sources = reports.select(F.col("name").alias("query"), "id", F.col("batchId").alias("batch"), F.explode("sources").alias("s"))
-    topics = sources.select("query", "id", "batch", "s.startOffset", F.explode("s.endOffset").alias("topic", "ends"))
+    reports = progress.select(F.from_json("json", REPORT).alias("r")).select("r.*").dropna(subset=["name", "id", "batchId", "sources"])
+    took = F.coalesce("durationMs.triggerExecution", F.lit(0)) * 1000
+    ended = (F.unix_micros(F.try_to_timestamp("timestamp")) + took).alias("ended_us")
+    sources = reports.select(F.col("name").alias("query"), "id", F.col("batchId").alias("batch"), ended, F.explode("sources").alias("s"))
+    topics = sources.select("query", "id", "batch", "ended_us", "s.startOffset", F.explode("s.endOffset").alias("topic", "ends"))
     ends = topics.select("*", F.explode("ends").alias("p", "end")).where("end is not null")
     first = F.coalesce(F.try_element_at(F.try_element_at("startOffset", F.col("topic")), F.col("p")), F.lit(0))
     start = F.when(F.col("startOffset").isNull(), F.col("end")).otherwise(first)
-    return ends.select("query", "id", "batch", "topic", F.col("p").cast("int").alias("partition"), start.alias("start"), "end").distinct()
+    return ends.select("query", "id", "batch", "topic", F.col("p").cast("int").alias("partition"), start.alias("start"), "end", "ended_us").distinct()
 
 
 def coverage(ranges: DataFrame) -> DataFrame:

@@ -59,10 +59,12 @@ def range_join(
     return joined.select(*points.columns, *[F.col(f"_range.{c}").alias(c) for c in payload])
 
 
-def spans_of_points(points: DataFrame, spans: DataFrame, point_us: str, bucket_us: int = HOUR_US) -> DataFrame:
-    """Each point once for every span ``[from_us, to_us)`` that holds it; spans may overlap. Spans without an end hold nothing."""
+def spans_of_points(
+    points: DataFrame, spans: DataFrame, point_us: str, bucket_us: int = HOUR_US, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each point once for every span ``[from_us, to_us)`` of equal ``keys`` that holds it; spans may overlap. Spans without an end hold nothing."""
     bucket = F.sequence(F.floor(F.col("from_us") / F.lit(bucket_us)), F.floor((F.col("to_us") - 1) / F.lit(bucket_us)))
     cut = spans.where("to_us > from_us").withColumn("_bucket", F.explode(bucket))
     placed = points.withColumn("_bucket", F.floor(F.col(point_us) / F.lit(bucket_us)))
     inside = (F.col(point_us) >= F.col("from_us")) & (F.col(point_us) < F.col("to_us"))
-    return placed.join(cut, "_bucket").where(inside).drop("_bucket")
+    return placed.join(cut, [*keys, "_bucket"]).where(inside).drop("_bucket")

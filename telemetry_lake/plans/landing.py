@@ -14,11 +14,12 @@ from telemetry_lake.functions.payload import encode_readings
 from telemetry_lake.operators import landing_audit as audit
 from telemetry_lake.operators import validation
 from telemetry_lake.operators.episodes import episodes
+from telemetry_lake.operators.landing_delay import landing_delays
 from telemetry_lake.operators.monitor import end_offsets as end_offsets_op
 from telemetry_lake.schemas import ENVELOPE, LANDED, READING
 from telemetry_lake.session import read_table, run_folder, table_path
 from telemetry_lake.sources.topics import decoded_view, topic_publish, topic_source
-from telemetry_lake.streaming import device_state, ingest
+from telemetry_lake.streaming import dead_letters, device_state, ingest
 from telemetry_lake.streaming.compaction import compact_partitions
 from telemetry_lake.streaming.live_compaction import compact_live_table
 
@@ -225,6 +226,27 @@ def landing_audit_job(spark: SparkSession, folder: str, root: str | None = None)
     return audit.landing_audit(followed, records)
 
 
+def landing_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How fresh the lake is: how long records of each landing query, topic and hour waited until a batch had landed them."""
+    return landing_delays(_envelopes(spark, folder), read_table(spark, folder, "progress"))
+
+
+def payload_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and types the payloads of each topic really hold, so that those the reading schema drops are noticed."""
+    return validation.payload_fields(_envelopes(spark, folder))
+
+
+def dead_letter_stream_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish every record of both landed topics once, to a topic of clean readings or one of rejected records; return both.
+
+    With the ``root`` of an earlier run, only records that came since are published.
+    """
+    root = root or run_folder(spark, "dead-letters")
+    parquet, json = (_envelope_stream(spark, folder, topic) for topic, _, _ in LANDING_ROUTES)
+    ingest.await_all(spark, dead_letters.split_records(parquet.unionByName(json), root, trigger=AVAILABLE_NOW))
+    return dead_letters.read_split(spark, root)
+
+
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and landing date, readings arriving over an hour late or stamped over an hour ahead."""
     return validation.late_readings(_envelopes(spark, folder))
