@@ -20,8 +20,8 @@ REPORT = (
 
 PLACE = ["query", "topic", "partition"]
 
-#: Offsets that are matched with their range at once.
-BLOCK = 1 << 24
+#: Offsets that are matched with their range at once. Each record is compared with all ranges of its block.
+BLOCK = 1 << 12
 
 
 def taken_ranges(progress: DataFrame) -> DataFrame:

@@ -68,3 +68,21 @@ def spans_of_points(
     placed = points.withColumn("_bucket", F.floor(F.col(point_us) / F.lit(bucket_us)))
     inside = (F.col(point_us) >= F.col("from_us")) & (F.col(point_us) < F.col("to_us"))
     return placed.join(cut, [*keys, "_bucket"]).where(inside).drop("_bucket")
+
+
+def ordered_range_join(points: DataFrame, ranges: DataFrame, keys: list[str], at: str, block: int) -> DataFrame:
+    """What ``range_join`` does, for ranges as many as the points: both are put in order and each point takes the last range before it.
+
+    Ranges must have an end and must not overlap within a key. Each ``block`` of positions of a key is ordered on its own.
+    """
+    payload = [c for c in ranges.columns if c not in keys]
+    blocks = F.sequence(F.floor(F.col("from_us") / F.lit(block)), F.floor((F.col("to_us") - 1) / F.lit(block)))
+    opened = ranges.where("to_us > from_us").select(*keys, F.struct(*payload).alias("_range"), F.explode(blocks).alias("_block"))
+    opened = opened.withColumn("_at", F.greatest("_range.from_us", F.col("_block") * block))
+    placed = points.select(*keys, F.struct(*points.columns).alias("_point"), F.floor(F.col(at) / F.lit(block)).alias("_block"), F.col(at).alias("_at"))
+    both = placed.unionByName(opened, allowMissingColumns=True)
+    before = Window.partitionBy(*keys, "_block").orderBy("_at", F.col("_point").isNotNull())
+    last = F.last("_range", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("_range", last).where("_point is not null")
+    held = F.when(F.col("_at") < F.col("_range.to_us"), F.col("_range"))
+    return found.select("_point.*", held.alias("_range")).select(*points.columns, *[F.col(f"_range.{c}").alias(c) for c in payload])
