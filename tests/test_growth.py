@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from telemetry_lake.operators.landing_delay import first_landings, landing_delays
 from telemetry_lake.operators.ranges import ordered_range_join
+from telemetry_lake.streaming import ingest
 
 
 def test_first_landings_of_batches_of_all_sizes(spark):
@@ -32,3 +33,20 @@ def test_delays_of_many_small_batches_take_no_pairing_of_all_with_all(spark):
     row, = landing_delays(envelopes, progress).collect()
     assert (row.records, row.landed, row.max_delay_us) == (n, n, 1_000_000)
     assert time.monotonic() - start < 40
+
+
+def test_printed_rows_are_sent_compressed(spark, capsys, monkeypatch):
+    frame, sent = type(spark.range(0)), []
+    iterate = frame.toLocalIterator
+
+    def watched(self, *args, **kwargs):
+        for row in iterate(self, *args, **kwargs):
+            sent.append(sum(len(v) for v in row))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", watched)
+    ingest.print_rows(spark.range(5000).selectExpr("id", "concat('ä\\r\\n', repeat('reading ', 10)) text", "string(null) none"))
+    lines = capsys.readouterr().out.split("\n")
+    assert lines[0] == "|id|text|none|" and lines[-1] == ""
+    assert sorted(lines[1:-1]) == sorted(f"|{i}|ä\\r\\n{'reading ' * 10}|NULL|" for i in range(5000))
+    assert sum(sent) < sum(map(len, lines)) / 5
