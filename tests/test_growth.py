@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from telemetry_lake.operators.landing_delay import first_landings, landing_delays
 from telemetry_lake.operators.ranges import ordered_range_join
-from telemetry_lake.streaming import ingest
+from telemetry_lake.schemas import ENVELOPE
+from telemetry_lake.streaming import dead_letters, ingest
 
 
 def test_first_landings_of_batches_of_all_sizes(spark):
@@ -50,3 +51,13 @@ def test_printed_rows_are_sent_compressed(spark, capsys, monkeypatch):
     assert lines[0] == "|id|text|none|" and lines[-1] == ""
     assert sorted(lines[1:-1]) == sorted(f"|{i}|ä\\r\\n{'reading ' * 10}|NULL|" for i in range(5000))
     assert sum(sent) < sum(map(len, lines)) / 5
+
+
+def test_split_records_are_parsed_once_per_topic(spark, monkeypatch, capsys):
+    streams = []
+    monkeypatch.setattr(dead_letters, "publish_stream", lambda records, *args, **kwargs: streams.append(records))
+    dead_letters.split_records(spark.createDataFrame([], ENVELOPE), "unused")
+    for stream in streams:
+        stream.explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
+    assert len(streams) == 2
