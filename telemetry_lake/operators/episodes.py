@@ -27,16 +27,18 @@ def _stretches(items: DataFrame, by: list[str]) -> DataFrame:
     return found.withColumn("cleared", F.lead("clear").over(Window.partitionBy(*by).orderBy("stretch")))
 
 
-def episodes(rows: DataFrame, keys: list[str], active: str, ts: str = "ts", period_s: int = DAY_S) -> DataFrame:
+def episodes(rows: DataFrame, keys: list[str], active: str, ts: str = "ts", period_s: int = DAY_S, parts: int | None = None) -> DataFrame:
     """``keys, started, ended, cleared, moments`` of every episode of a series.
 
     Rows of a series with equal times are one moment, active if any of them is. ``cleared`` is the next moment after the
-    episode, null if there is none. Neither the order of rows nor repeated rows change the result.
+    episode, null if there is none. Neither the order of rows nor repeated rows change the result. ``parts`` is the number of
+    tasks that order the rows; without it, it is the session's.
     """
+    many = [parts] if parts else []
     rows = rows.select(*keys, F.col(ts).alias("first"), F.col(active).alias("active"))
-    rows = rows.withColumn("period", F.floor(F.unix_seconds("first") / period_s)).repartition(*keys, "period")
+    rows = rows.withColumn("period", F.floor(F.unix_seconds("first") / period_s)).repartition(*many, *keys, "period")
     moments = rows.groupBy(*keys, "period", "first").agg(F.max("active").alias("active"))
-    parts = _stretches(moments.select("*", F.col("first").alias("last"), F.lit(1).alias("moments")), [*keys, "period"])
+    found = _stretches(moments.select("*", F.col("first").alias("last"), F.lit(1).alias("moments")), [*keys, "period"])
     inside = (F.col("stretch") > 0) & F.col("cleared").isNotNull()
     result = [*keys, "started", "ended", "cleared", "moments"]
 
@@ -47,5 +49,5 @@ def episodes(rows: DataFrame, keys: list[str], active: str, ts: str = "ts", peri
         F.when(F.col("stretch") == 1, item("clear", "clear", 0, False)),
         F.when(F.col("started").isNotNull() & ~inside, item("started", "ended", F.col("moments"), True)),
     ))
-    across = _stretches(parts.select(*keys, F.inline(edges)), keys)
-    return parts.where(inside).select(result).union(across.select(result)).where("started is not null")
+    across = _stretches(found.select(*keys, F.inline(edges)).repartition(*many, *keys), keys)
+    return found.where(inside).select(result).union(across.select(result)).where("started is not null")

@@ -3,14 +3,18 @@
 import json
 import random
 import time
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from telemetry_lake.operators.landing_delay import first_landings, landing_delays
 from telemetry_lake.operators.ranges import ordered_range_join
+from telemetry_lake.plans import landing
 from telemetry_lake.schemas import ENVELOPE
 from telemetry_lake.streaming import dead_letters, ingest
 
+DAY = datetime(2026, 3, 10, tzinfo=timezone.utc)
+
 
 def test_first_landings_of_batches_of_all_sizes(spark):
     rng = random.Random(5)
@@ -61,3 +65,16 @@ def test_split_records_are_parsed_once_per_topic(spark, monkeypatch, capsys):
         stream.explain()
         assert capsys.readouterr().out.count("from_json(") == 1
     assert len(streams) == 2
+
+
+def test_more_readings_are_ordered_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = []
+    for i in range(60):
+        reading = {"device_id": f"d{i % 5}", "battery_level": 50, "motion_detected": i % 3 > 0, "timestamp": (DAY + timedelta(hours=i)).isoformat()}
+        rows.append((None, bytearray(json.dumps(reading).encode()), "topic-json", 0, i, DAY, 0))
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/envelopes.parquet")
+    few = landing.motion_episodes_job(spark, str(tmp_path))
+    monkeypatch.setattr(landing, "TASK_READINGS", 4)
+    many = landing.motion_episodes_job(spark, str(tmp_path))
+    assert set(few.collect()) == set(many.collect()) and many.count() == few.count() > 0
+    assert many.rdd.getNumPartitions() == 2 * 15
